@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+# A quoted empty field is read as this marker and then turned back into "",
+# because the reader would otherwise fold it into null like an unquoted one.
+_EMPTY_MARK = "\u0000empty\u0000"
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
@@ -87,15 +90,29 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", quote: str =
     Values may span lines. Integer columns are widened to bigint so that an
     id column's type does not depend on the magnitudes present in the data.
     """
-    df = (spark.read.option("header", True).option("inferSchema", True)
-          .option("sep", sep).option("quote", quote).option("escape", quote)
-          .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False).option("nullValue", "")
-          .option("emptyValue", "").option("preferDate", False)
-          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-          .csv(path))
-    return df.select(*[
-        F.col(f.name).cast("bigint").alias(f.name)
-        if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType)) else F.col(f.name)
-        for f in df.schema.fields
-    ])
+    reader = (spark.read.option("header", True).option("inferSchema", True)
+              .option("sep", sep).option("quote", quote).option("escape", quote)
+              .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False).option("nullValue", "")
+              .option("emptyValue", _EMPTY_MARK).option("preferDate", False)
+              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+    # CSV inference types zone-less timestamps as timestamp_ntz only under the
+    # session's TIMESTAMP_NTZ default. Inference runs eagerly inside csv(), so
+    # the setting is switched for that call only.
+    previous = spark.conf.get("spark.sql.timestampType", None)
+    spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
+    try:
+        df = reader.csv(path)
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.sql.timestampType")
+        else:
+            spark.conf.set("spark.sql.timestampType", previous)
+    def restore(f: T.StructField) -> Column:
+        col = F.col(f.name)
+        if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType)):
+            return col.cast("bigint").alias(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col).alias(f.name)
+        return col
+    return df.select(*[restore(f) for f in df.schema.fields])
