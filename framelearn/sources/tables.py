@@ -19,6 +19,19 @@ def register(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def all_of(conditions: list) -> "Column":
+    """Conjunction of many predicates as a balanced tree, so wide tables do
+    not build an expression chain deep enough to overflow the JVM stack."""
+    if not conditions:
+        return F.lit(True)
+    while len(conditions) > 1:
+        paired = [a & b for a, b in zip(conditions[0::2], conditions[1::2])]
+        if len(conditions) % 2:
+            paired.append(conditions[-1])
+        conditions = paired
+    return conditions[0]
+
+
 def complete_condition(df: DataFrame, columns: Iterable[str] | None = None):
     """A predicate true when none of ``columns`` (default: all) is null or NaN."""
     cols = list(columns) if columns is not None else df.columns
@@ -29,19 +42,13 @@ def complete_condition(df: DataFrame, columns: Iterable[str] | None = None):
         if types[c] in ("double", "float"):
             cond = cond & ~F.isnan(F.col(c))
         conds.append(cond)
-    out = F.lit(True)
-    for cond in conds:
-        out = out & cond
-    return out
+    return all_of(conds)
 
 
 def no_null_condition(df: DataFrame, columns: Iterable[str] | None = None):
     """A predicate true when none of ``columns`` (default: all) is null."""
     cols = list(columns) if columns is not None else df.columns
-    out = F.lit(True)
-    for c in cols:
-        out = out & F.col(c).isNotNull()
-    return out
+    return all_of([F.col(c).isNotNull() for c in cols])
 
 
 def shape_row(df: DataFrame, name: str) -> DataFrame:
