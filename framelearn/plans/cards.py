@@ -144,3 +144,61 @@ def run_bisecting_segmentation(spark: SparkSession, input_dir: str, k: int = 2,
 def card_bisecting_segmentation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Two segments by bisecting k-means; within-segment squared error reported."""
     return run_bisecting_segmentation(spark, input_dir).table
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw table registered under its own name.
+
+# The 17 card-vector columns, in table order.
+CARD_COLUMNS = ["balance", "balance_frequency", "purchases", "oneoff_purchases",
+                "installments_purchases", "cash_advance", "purchases_frequency",
+                "oneoff_purchases_frequency", "purchases_installments_frequency",
+                "cash_advance_frequency", "cash_advance_trx", "purchases_trx", "credit_limit",
+                "payments", "minimum_payments", "prc_full_payment", "tenure"]
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in [KEY, *CARD_COLUMNS])
+_COMPLETE_ROWS = f"SELECT * FROM card_customers WHERE {_COMPLETE}"
+
+CARD_MEAN_IMPUTE = """
+WITH m AS (SELECT avg(CASE WHEN NOT isnan(credit_limit) THEN credit_limit END) AS mc,
+                  avg(CASE WHEN NOT isnan(minimum_payments) THEN minimum_payments END) AS mm
+           FROM card_customers)
+SELECT cust_id,
+       CASE WHEN credit_limit IS NULL OR isnan(credit_limit) THEN m.mc ELSE credit_limit END AS credit_limit,
+       CASE WHEN minimum_payments IS NULL OR isnan(minimum_payments) THEN m.mm ELSE minimum_payments END
+           AS minimum_payments
+FROM card_customers CROSS JOIN m
+"""
+
+_VECTOR = "[" + ", ".join(f"CAST({c} AS DOUBLE)" for c in CARD_COLUMNS) + "]"
+
+CARD_ROW_NORMALIZE = f"""
+WITH v AS (SELECT cust_id, {_VECTOR} AS x FROM ({_COMPLETE_ROWS})),
+n AS (SELECT cust_id, x, list_sum(list_transform(x, lambda e: abs(e))) AS n1,
+             list_max(list_transform(x, lambda e: abs(e))) AS ninf FROM v)
+SELECT cust_id,
+       CASE WHEN n1 = 0 THEN x ELSE list_transform(x, lambda e: e / n1) END AS l1,
+       CASE WHEN ninf = 0 THEN x ELSE list_transform(x, lambda e: e / ninf) END AS linf
+FROM n
+"""
+
+
+def _scaled_sql(stats: str, expr: str) -> str:
+    """``stats`` aggregates per column named ``a_<col>``/``b_<col>``; ``expr``
+    formats one slot from ``{c}`` (value), ``{a}`` and ``{b}``."""
+    aggs = ", ".join(stats.format(c=c) for c in CARD_COLUMNS)
+    slots = ", ".join(expr.format(c=f"CAST({c} AS DOUBLE)", a=f"a_{c}", b=f"b_{c}") for c in CARD_COLUMNS)
+    return (f"WITH s AS (SELECT {aggs} FROM ({_COMPLETE_ROWS}))\n"
+            f"SELECT cust_id, [{slots}] AS scaled FROM ({_COMPLETE_ROWS}) CROSS JOIN s")
+
+
+CARD_STANDARD_SCALE = _scaled_sql(
+    "coalesce(stddev_samp(CAST({c} AS DOUBLE)), 0.0) AS a_{c}, 0 AS b_{c}",
+    "CASE WHEN {a} = 0 THEN 0.0 ELSE {c} / {a} END")
+
+CARD_MIN_MAX_SCALE = _scaled_sql(
+    "min(CAST({c} AS DOUBLE)) AS a_{c}, max(CAST({c} AS DOUBLE)) AS b_{c}",
+    "CASE WHEN {b} = {a} THEN 0.5 ELSE ({c} - {a}) / ({b} - {a}) END")
+
+CARD_MAX_ABS_SCALE = _scaled_sql(
+    "max(abs(CAST({c} AS DOUBLE))) AS a_{c}, 0 AS b_{c}",
+    "CASE WHEN {a} = 0 THEN 0.0 ELSE {c} / {a} END")

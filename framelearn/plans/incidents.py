@@ -224,3 +224,90 @@ def run_csv_roundtrip(spark: SparkSession, input_dir: str, folder: str | None =
 def incident_csv_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reports written as ';'-separated text with a header and read back."""
     return run_csv_roundtrip(spark, input_dir).table
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw table registered under its own name.
+
+INCIDENT_ROWS = "SELECT * FROM incident_reports"
+
+INCIDENT_TOP_CATEGORIES = """
+SELECT category, count(*) AS n FROM incident_reports GROUP BY category
+ORDER BY n DESC, category ASC NULLS FIRST LIMIT 20
+"""
+
+INCIDENT_CATEGORY_INDEX = """
+SELECT category, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, category) - 1 AS DOUBLE) AS label_index
+FROM incident_reports WHERE category IS NOT NULL GROUP BY category
+"""
+
+INCIDENT_CATEGORY_DECODE = """
+WITH fit AS (SELECT category, count(*) AS n FROM incident_reports
+             WHERE reported_at < TIMESTAMP '2017-01-01' AND category IS NOT NULL GROUP BY category),
+idx AS (SELECT category, CAST(row_number() OVER (ORDER BY n DESC, category) - 1 AS DOUBLE) AS label_index
+        FROM fit),
+k AS (SELECT CAST(count(*) AS DOUBLE) AS k FROM fit)
+SELECT r.incident_id, r.category, coalesce(idx.label_index, k.k) AS label_index,
+       coalesce(idx.category, '__unknown') AS decoded
+FROM incident_reports r LEFT JOIN idx ON r.category = idx.category CROSS JOIN k
+"""
+
+INCIDENT_WHITESPACE_TOKENS = """
+WITH t AS (SELECT incident_id, descript, regexp_split_to_array(lower(descript), '[ \\t\\n\\r\\f\\v]') AS a
+           FROM incident_reports WHERE descript IS NOT NULL)
+SELECT incident_id, descript,
+       CASE WHEN descript = '' THEN [''] ELSE
+         a[1:coalesce(list_max(list_filter(list_transform(range(1, len(a) + 1),
+                                                          lambda i: CASE WHEN a[i] <> '' THEN i END),
+                                           lambda x: x IS NOT NULL)), 0)] END AS tokens
+FROM t
+"""
+
+_WORD_TOKENS = """
+SELECT incident_id, descript,
+       list_filter(regexp_split_to_array(lower(descript), '[^a-zA-Z0-9_]'), lambda x: x <> '') AS tokens
+FROM incident_reports WHERE descript IS NOT NULL
+"""
+
+INCIDENT_REGEX_TOKENS = f"""
+SELECT incident_id, descript, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM ({_WORD_TOKENS})
+"""
+
+_FILTERED = f"""
+SELECT incident_id, descript,
+       list_filter(tokens, lambda x: lower(x) NOT IN ({", ".join(repr(w) for w in STOP_WORDS)})) AS filtered
+FROM ({_WORD_TOKENS})
+"""
+
+INCIDENT_STOPWORD_FILTER = _FILTERED
+
+INCIDENT_TRIGRAMS = f"""
+SELECT incident_id, descript,
+       list_transform(range(1, len(tokens) - 1),
+                      lambda i: tokens[i] || ' ' || tokens[i + 1] || ' ' || tokens[i + 2]) AS trigrams
+FROM ({_WORD_TOKENS})
+"""
+
+_VOCAB_CTES = f"""
+f AS MATERIALIZED (SELECT row_number() OVER () AS rid, incident_id, descript, filtered FROM ({_FILTERED})),
+u AS (SELECT rid, unnest(filtered) AS term FROM f),
+s AS (SELECT term, count(DISTINCT rid) AS doc_freq, count(*) AS total_count FROM u GROUP BY term
+      HAVING count(DISTINCT rid) >= {MIN_DF}),
+vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY total_count DESC, term) - 1 AS INTEGER) AS term_index,
+                 doc_freq, total_count FROM s QUALIFY term_index < {VOCAB_SIZE})
+"""
+
+INCIDENT_VOCABULARY = f"WITH {_VOCAB_CTES} SELECT term, term_index, doc_freq, total_count FROM vocab"
+
+INCIDENT_TERM_COUNTS = f"""
+WITH {_VOCAB_CTES},
+c AS (SELECT u.rid, vocab.term_index, CAST(count(*) AS DOUBLE) AS v
+      FROM u JOIN vocab ON u.term = vocab.term GROUP BY u.rid, vocab.term_index),
+a AS (SELECT rid, list(term_index ORDER BY term_index) AS indices, list(v ORDER BY term_index) AS vals
+      FROM c GROUP BY rid)
+SELECT f.incident_id, f.descript, CAST((SELECT count(*) FROM vocab) AS INTEGER) AS size,
+       coalesce(a.indices, CAST([] AS INTEGER[])) AS indices,
+       coalesce(a.vals, CAST([] AS DOUBLE[])) AS "values"
+FROM f LEFT JOIN a ON f.rid = a.rid
+"""

@@ -332,3 +332,60 @@ def run_forest_classification(spark: SparkSession, input_dir: str) -> JobResult:
 def tumour_forest_classification(spark: SparkSession, input_dir: str) -> DataFrame:
     """Random forest of class on 70%; held-out actual-by-predicted counts."""
     return run_forest_classification(spark, input_dir).table
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw table registered under its own name; the
+# tests compare the jobs above with them.
+
+_NOT_NULL_ALL = " AND ".join(f"{c} IS NOT NULL" for c in ["scn", *MEASUREMENTS, "class"])
+
+TUMOUR_TYPED_ROWS = """
+SELECT scn, ct, ucs, ucs2, ma, secz,
+       CASE WHEN regexp_full_match(trim(bn), '[+-]?[0-9]+') THEN TRY_CAST(trim(bn) AS INTEGER) END AS bn,
+       bc, nn, mit, class
+FROM tumour_samples
+"""
+
+TUMOUR_COMPLETE_ROWS = f"SELECT * FROM ({TUMOUR_TYPED_ROWS}) WHERE {_NOT_NULL_ALL}"
+
+TUMOUR_CLASS_RECODE = f"""
+SELECT ct, ucs, ucs2, ma, secz, bn, bc, nn, mit, class,
+       CAST(CASE WHEN class = 2 THEN 0.0 ELSE 1.0 END AS DOUBLE) AS class_index
+FROM ({TUMOUR_COMPLETE_ROWS})
+"""
+
+
+def _summary_sql(source: str, columns: list[str], total_row: bool) -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, count({c}) AS n, avg(CAST({c} AS DOUBLE)) AS mean, "
+        f"CASE WHEN count({c}) >= 2 THEN stddev_samp(CAST({c} AS DOUBLE)) END AS stddev, "
+        f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM ({source})"
+        for c in columns
+    ]
+    if total_row:
+        parts.append("SELECT '*' AS column_name, count(*) AS n, CAST(NULL AS DOUBLE) AS mean, "
+                     "CAST(NULL AS DOUBLE) AS stddev, CAST(NULL AS DOUBLE) AS min, "
+                     f"CAST(NULL AS DOUBLE) AS max FROM ({source})")
+    return "\nUNION ALL\n".join(parts)
+
+
+TUMOUR_COLUMN_SUMMARY = _summary_sql(TUMOUR_TYPED_ROWS, ["scn", *MEASUREMENTS, "class"], True)
+
+TUMOUR_CLASS_BALANCE = f"""
+SELECT class, count(*) AS n_all, count(*) FILTER (WHERE {_NOT_NULL_ALL}) AS n_complete
+FROM ({TUMOUR_TYPED_ROWS}) GROUP BY class
+"""
+
+TUMOUR_CT_HISTOGRAM = f"""
+SELECT CAST(floor(CAST(ct AS DOUBLE) / 0.5) * 0.5 AS DOUBLE) AS bin_start,
+       CAST(floor(CAST(ct AS DOUBLE) / 0.5) * 0.5 + 0.5 AS DOUBLE) AS bin_end,
+       count(*) AS n
+FROM ({TUMOUR_TYPED_ROWS}) GROUP BY 1, 2
+"""
+
+TUMOUR_FORMULA_FEATURES = f"""
+SELECT scn, CAST(class AS DOUBLE) AS label,
+       [{", ".join(f"CAST({c} AS DOUBLE)" for c in MEASUREMENTS)}] AS features
+FROM ({TUMOUR_COMPLETE_ROWS})
+"""
