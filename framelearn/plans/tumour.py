@@ -235,7 +235,7 @@ def tumour_batch_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_cv_tuning(spark: SparkSession, input_dir: str, model_dir: str | None = None,
-                  parallelism: int = 2) -> JobResult:
+                  parallelism: int = 2, settings: dict | None = None) -> JobResult:
     """Feature stages are fitted once on the training part; the cross-validator
     is the pipeline's last stage and refits only the logistic model per fold."""
     complete = load_complete(spark, input_dir)
@@ -244,8 +244,9 @@ def run_cv_tuning(spark: SparkSession, input_dir: str, model_dir: str | None = N
                             fold_col="fold")
     test = parts.where(F.col("part") == "test").drop("part")
     lr = models.logistic()
-    maps = grid((lr.maxIter, CV_GRID["max_iter"]), (lr.regParam, CV_GRID["reg_param"]),
-                (lr.elasticNetParam, CV_GRID["elastic_net"]))
+    axes = settings or CV_GRID
+    maps = grid((lr.maxIter, axes["max_iter"]), (lr.regParam, axes["reg_param"]),
+                (lr.elasticNetParam, axes["elastic_net"]))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=lr, estimatorParamMaps=maps, evaluator=evaluator,
