@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from framelearn.functions.hashing import uniform
 
-DEFAULT_BUCKETS = 1024
+# Hash ranges per stratum for the exact split: a class of n rows is ranked in
+# windows of about n / DEFAULT_BUCKETS rows, and the offsets table stays small.
+DEFAULT_BUCKETS = 1 << 16
 
 
 def _normalise(weights: Sequence[float]) -> list[float]:

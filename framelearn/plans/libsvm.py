@@ -41,8 +41,8 @@ def categorical_slots(vectors: DataFrame, max_categories: int = MAX_CATEGORIES)
     fewer rows store a non-zero value there than there are rows. Values are
     numbered 0.0 first, then ascending, as ``VectorIndexer`` numbers them.
     """
-    n_rows = vectors.count()
-    size = vectors.agg(F.max("size")).first()[0] or 0
+    stats = vectors.agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size")).first()
+    n_rows, size = stats["n"], stats["size"] or 0
     spark = vectors.sparkSession
     pairs = (vectors.select(F.inline(F.arrays_zip(F.col("indices").alias("slot"),
                                                   F.col("values").alias("value"))))

@@ -158,23 +158,22 @@ def logistic_pipeline(max_iter: int = 10, reg: float = 0.3, elastic_net: float =
 
 
 def run_logistic_classification(spark: SparkSession, input_dir: str) -> JobResult:
+    """Fit on a repeatable 70%, then compute every held-out metric once: the
+    confusion counts in one aggregation and the two exact curve areas."""
     complete = load_complete(spark, input_dir)
-    parts = sampling.assign_random_part(complete, [0.7, 0.3], SEED).persist()
+    parts = sampling.assign_random_part(complete, [0.7, 0.3], SEED)
     train = parts.where(F.col("part") == "train").drop("part")
     test = parts.where(F.col("part") == "test").drop("part")
     model = logistic_pipeline().fit(train)
     scored = (model.transform(test)
               .withColumn("probability_1", models.probability_of(1))
               .select("label", "prediction", "probability_1").persist())
-    rates = metrics.binary_rates(metrics.confusion_counts(scored, positive=0.0))
-    roc = metrics.area_under_curve(scored, "probability_1", metric="areaUnderROC")
-    pr = metrics.area_under_curve(scored, "probability_1", metric="areaUnderPR")
-    names = rates.columns
-    table = (rates
-             .withColumn("area_under_roc", F.lit(roc)).withColumn("area_under_pr", F.lit(pr))
-             .select(F.inline(F.array(*[
-                 F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value"))
-                 for n in names + ["area_under_roc", "area_under_pr"]]))))
+    rates = metrics.binary_rates(metrics.confusion_counts(scored, positive=0.0)).first().asDict()
+    rates["area_under_roc"] = metrics.area_under_curve(scored, "probability_1", metric="areaUnderROC")
+    rates["area_under_pr"] = metrics.area_under_curve(scored, "probability_1", metric="areaUnderPR")
+    scored.unpersist()
+    table = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in rates.items()],
+                                  "metric string, value double")
     lr = models.find_stage(model, LogisticRegressionModel)
     return JobResult(table, {"coefficients": list(lr.coefficients), "intercept": lr.intercept})
 
@@ -192,7 +191,7 @@ def _score_columns(scored: DataFrame, keep: list[str]) -> DataFrame:
 def run_model_train_save(spark: SparkSession, input_dir: str,
                          model_dir: str | None = None, pipeline_dir: str | None = None) -> JobResult:
     complete = load_complete(spark, input_dir)
-    parts = split_parts(complete).persist()
+    parts = split_parts(complete)
     train = parts.where(F.col("part") == "train").drop("part")
     test = parts.where(F.col("part") == "test").drop("part")
     pipeline = logistic_pipeline()
@@ -295,7 +294,7 @@ def tumour_tuned_model_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_svm_classification(spark: SparkSession, input_dir: str) -> JobResult:
     complete = load_complete(spark, input_dir)
     recoded = recode_on_executors(complete)
-    parts = sampling.assign_random_part(recoded, [7, 3], 2).persist()
+    parts = sampling.assign_random_part(recoded, [7, 3], 2)
     train = parts.where(F.col("part") == "train").drop("part")
     test = parts.where(F.col("part") == "test").drop("part")
     pipeline = Pipeline(stages=[models.assembler(MEASUREMENTS),
@@ -317,7 +316,7 @@ def tumour_svm_classification(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_forest_classification(spark: SparkSession, input_dir: str) -> JobResult:
     complete = load_complete(spark, input_dir)
-    parts = sampling.assign_random_part(complete, [0.7, 0.3], SEED).persist()
+    parts = sampling.assign_random_part(complete, [0.7, 0.3], SEED)
     train = parts.where(F.col("part") == "train").drop("part")
     test = parts.where(F.col("part") == "test").drop("part")
     indexer = StringIndexer(inputCol="class", outputCol="label").fit(train)
