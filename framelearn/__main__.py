@@ -27,10 +27,6 @@ def _plain(fn: Callable[[SparkSession, str], DataFrame]):
     return lambda spark, input_dir, model_dir=None: JobResult(fn(spark, input_dir))
 
 
-def _with_model(fn):
-    return lambda spark, input_dir, model_dir=None: fn(spark, input_dir, model_dir=model_dir)
-
-
 JOBS: dict[str, Callable[..., JobResult]] = {
     "tumour_typed_load": _plain(tumour.tumour_typed_load),
     "tumour_complete_rows": _plain(tumour.tumour_complete_rows),
@@ -69,6 +65,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "card_kmeans_segmentation": lambda s, i, model_dir=None: cards.run_kmeans_segmentation(s, i),
     "card_choose_k": lambda s, i, model_dir=None: cards.run_choose_k(s, i),
     "card_bisecting_segmentation": lambda s, i, model_dir=None: cards.run_bisecting_segmentation(s, i),
+    "card_scaled_segmentation": lambda s, i, model_dir=None: cards.run_scaled_segmentation(s, i),
     "incident_top_categories": _plain(incidents.incident_top_categories),
     "incident_category_index": _plain(incidents.incident_category_index),
     "incident_category_decode": _plain(incidents.incident_category_decode),

@@ -137,21 +137,20 @@ def category_slots(df: DataFrame, vector_col: str, max_categories: int):
     return model.categoryMaps
 
 
-def distinct_value_slots(values: DataFrame, slot: str, value: str, n_rows_with_slot: DataFrame | None,
-                         max_categories: int) -> DataFrame:
+def distinct_value_slots(values: DataFrame, slot: str, value: str, max_categories: int) -> DataFrame:
     """Category index per (slot, value) for slots with few distinct values.
 
-    ``values`` holds one row per distinct (slot, value). Numbering is 0.0
-    first when present, then ascending, as ``VectorIndexer`` does.
+    ``values`` holds one row per distinct (slot, value), so each window sees
+    one slot's distinct values only. Numbering is 0.0 first when present,
+    then ascending, as ``VectorIndexer`` numbers categories.
     """
     per_slot = Window.partitionBy(slot)
-    ranked = (values
-              .withColumn("__k", F.count(F.lit(1)).over(per_slot))
-              .where(F.col("__k") <= max_categories)
-              .withColumn("category_index", (F.row_number().over(
-                  per_slot.orderBy((F.col(value) != 0.0).cast("int"), F.col(value))) - 1).cast("int"))
-              .drop("__k"))
-    return ranked
+    return (values
+            .withColumn("__k", F.count(F.lit(1)).over(per_slot))
+            .where(F.col("__k") <= max_categories)
+            .withColumn("category_index", (F.row_number().over(
+                per_slot.orderBy((F.col(value) != 0.0).cast("int"), F.col(value))) - 1).cast("int"))
+            .drop("__k"))
 
 
 def array_to_ml_vector(col: str) -> Column:

@@ -146,6 +146,29 @@ def card_bisecting_segmentation(spark: SparkSession, input_dir: str) -> DataFram
     return run_bisecting_segmentation(spark, input_dir).table
 
 
+def run_scaled_segmentation(spark: SparkSession, input_dir: str, k: int = 4, seed: int = 1) -> JobResult:
+    """k-means on card vectors divided by each slot's sample deviation.
+
+    Raw card columns differ in scale by orders of magnitude, so unscaled
+    distances are dominated by the currency columns; scaling first lets the
+    frequencies and counts shape the segments too.
+    """
+    scaled = (feat.standard_scale(load_vectors(spark, input_dir), "features", "scaled", [KEY])
+              .select(KEY, feat.array_to_ml_vector("scaled").alias("features")).persist())
+    model = models.kmeans(k=k, seed=seed, max_iter=20).fit(scaled)
+    assigned = model.transform(scaled)
+    table = assigned.select(KEY, F.col("prediction").cast("int").alias("segment"))
+    score = metrics.silhouette(assigned, "features", "prediction")
+    return JobResult(table, {"segment_sizes": profile.group_count(table, ["segment"]),
+                             "training_silhouette": score,
+                             "centres": _centre_frame(spark, _centres(model))})
+
+
+def card_scaled_segmentation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """k-means (k=4, seed 1) on standard-scaled card vectors: segment per customer."""
+    return run_scaled_segmentation(spark, input_dir).table
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw table registered under its own name.
 

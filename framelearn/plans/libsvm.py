@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelearn.operators.features import distinct_value_slots
 from framelearn.sources import libsvm
 from framelearn.sources.tables import read_table
 
@@ -54,12 +55,7 @@ def categorical_slots(vectors: DataFrame, max_categories: int = MAX_CATEGORIES)
              .where(F.coalesce(F.col("nz"), F.lit(0)) < F.lit(n_rows))
              .select("slot", F.lit(0.0).alias("value")))
     values = per_value.select("slot", "value").unionByName(zeros)
-    per_slot = Window.partitionBy("slot")
-    return (values
-            .withColumn("__k", F.count(F.lit(1)).over(per_slot))
-            .where(F.col("__k") <= max_categories)
-            .withColumn("category_index", (F.row_number().over(
-                per_slot.orderBy((F.col("value") != 0.0).cast("int"), F.col("value"))) - 1).cast("int"))
+    return (distinct_value_slots(values, "slot", "value", max_categories)
             .select(F.col("slot").cast("int").alias("slot"), "value", "category_index"))
 
 
