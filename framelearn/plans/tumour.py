@@ -188,6 +188,16 @@ def _score_columns(scored: DataFrame, keep: list[str]) -> DataFrame:
                          F.col("prediction").cast("double").alias("prediction"))
 
 
+# Folders of models saved in this session, by (session, input folder, kind), so
+# the scoring and report jobs read back what an earlier job saved instead of
+# refitting it.
+_SAVED: dict[tuple[int, str, str], str] = {}
+
+
+def saved_model_dir(spark: SparkSession, input_dir: str, kind: str) -> str | None:
+    return _SAVED.get((id(spark), input_dir, kind))
+
+
 def run_model_train_save(spark: SparkSession, input_dir: str,
                          model_dir: str | None = None, pipeline_dir: str | None = None) -> JobResult:
     complete = load_complete(spark, input_dir)
@@ -201,6 +211,7 @@ def run_model_train_save(spark: SparkSession, input_dir: str,
     pipeline_dir = pipeline_dir or f"{base}/pipeline_definition"
     model.write().overwrite().save(model_dir)
     pipeline.write().overwrite().save(pipeline_dir)
+    _SAVED[(id(spark), input_dir, "pipeline_model")] = model_dir
     scored = _score_columns(model.transform(test), ["scn", "class", "label"])
     return JobResult(scored, {"model_dir": model_dir, "pipeline_dir": pipeline_dir})
 
@@ -221,6 +232,7 @@ def batch_score(model_dir: str, rows: DataFrame) -> DataFrame:
 
 def run_batch_scoring(spark: SparkSession, input_dir: str, model_dir: str | None = None,
                       fraction: float = 0.2, seed: int = SEED) -> JobResult:
+    model_dir = model_dir or saved_model_dir(spark, input_dir, "pipeline_model")
     if model_dir is None:
         model_dir = run_model_train_save(spark, input_dir).reports["model_dir"]
     complete = load_complete(spark, input_dir)
@@ -256,6 +268,8 @@ def run_cv_tuning(spark: SparkSession, input_dir: str, model_dir: str | None = N
     best = best_index(scores, larger_is_better=True)
     model_dir = model_dir or f"{job_dir(spark, 'tumour', fresh=True)}/tuned_model"
     model.write().overwrite().save(model_dir)
+    if settings is None:
+        _SAVED[(id(spark), input_dir, "tuned_model")] = model_dir
     rows = [(int(m[lr.maxIter]), float(m[lr.regParam]), float(m[lr.elasticNetParam]),
              scores[i], i == best) for i, m in enumerate(maps)]
     schema = ("max_iter int, reg_param double, elastic_net double, "
@@ -282,6 +296,7 @@ def tuned_model_report(model_dir: str, spark: SparkSession) -> DataFrame:
 
 def run_tuned_model_report(spark: SparkSession, input_dir: str,
                            model_dir: str | None = None) -> JobResult:
+    model_dir = model_dir or saved_model_dir(spark, input_dir, "tuned_model")
     if model_dir is None:
         model_dir = run_cv_tuning(spark, input_dir).reports["model_dir"]
     return JobResult(tuned_model_report(model_dir, spark), {"model_dir": model_dir})
