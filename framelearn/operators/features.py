@@ -161,3 +161,37 @@ def array_to_ml_vector(col: str) -> Column:
 def array_to_ml_vector_expr(columns: Sequence[str]) -> Column:
     """A dense MLlib vector of numeric columns, in order, without a UDF stage."""
     return array_to_vector(as_double_array(columns))
+
+
+def require_vector_size(df: DataFrame, column: str, size: int, on_invalid: str = "skip") -> DataFrame:
+    """Drop (``skip``) or reject (``error``) rows whose vector has another
+    length, and record the size in the column's metadata (``VectorSizeHint``)."""
+    from pyspark.ml.feature import VectorSizeHint
+    return VectorSizeHint(inputCol=column, size=size, handleInvalid=on_invalid).transform(df)
+
+
+def slice_vector(df: DataFrame, column: str, output: str, indices: Sequence[int] = (),
+                 names: Sequence[str] = ()) -> DataFrame:
+    """Pick vector slots in the order given (indices first, then names)."""
+    from pyspark.ml.feature import VectorSlicer
+    return VectorSlicer(inputCol=column, outputCol=output, indices=list(indices),
+                        names=list(names)).transform(df)
+
+
+def median_impute(df: DataFrame, columns: Sequence[str], relative_error: float = 0.0) -> DataFrame:
+    """Replace null and NaN with the column's median of present values.
+
+    With an even count the lower middle value is used, as ``Imputer`` does.
+    The medians come from one ``approxQuantile`` pass (exact at error 0).
+    """
+    present = df.select([F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) for c in columns])
+    medians = present.approxQuantile(list(columns), [0.5], relative_error)
+    out = []
+    for c in df.columns:
+        if c in columns:
+            m = medians[list(columns).index(c)]
+            fill = F.lit(float(m[0])) if m else F.lit(None).cast("double")
+            out.append(F.coalesce(F.when(~F.isnan(F.col(c)), F.col(c)), fill).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)

@@ -8,8 +8,6 @@ trained on complete rows only, and held-out rows never reach a fit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framelearn.operators import metrics, models, profile, sampling
+from framelearn.operators.batches import map_batches
 from framelearn.operators.tuning import add_fold_column, best_index, grid
 from framelearn.plans.common import JobResult
 from framelearn.session import job_dir
@@ -90,17 +89,16 @@ RECODED_SCHEMA = T.StructType(
 )
 
 
-def _recode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = pdf[MEASUREMENTS].copy()
-        out["class_index"] = (pdf["class"] != 2).astype("float64")
-        yield out
+def _recode_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+    out = pdf[MEASUREMENTS].copy()
+    out["class_index"] = (pdf["class"] != 2).astype("float64")
+    return out
 
 
 def recode_on_executors(complete: DataFrame) -> DataFrame:
     """The class recode as a user function applied to Arrow batches on the
     executors, with the output schema declared up front."""
-    return complete.select(*MEASUREMENTS, "class").mapInPandas(_recode_batches, RECODED_SCHEMA)
+    return map_batches(complete.select(*MEASUREMENTS, "class"), _recode_batch, RECODED_SCHEMA)
 
 
 # ---------------------------------------------------------------- profiling

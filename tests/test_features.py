@@ -94,3 +94,34 @@ def test_one_hot_drop_last(spark):
     df = spark.createDataFrame([(0,), (1,), (2,), (5,)], "v int")
     got = [r[0] for r in df.select(feat.one_hot_drop_last(F.col("v"), 2)).collect()]
     assert got == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
+
+
+def test_vector_size_and_slice(spark):
+    from pyspark.ml.linalg import Vectors
+    df = spark.createDataFrame([(Vectors.dense([0.0, 10.0, 0.5]),), (Vectors.dense([0.0, 10.0]),),
+                                (Vectors.sparse(3, [0], [-2.0]),)], ["v"])
+    kept = feat.require_vector_size(df, "v", 3)
+    assert kept.count() == 2
+    sliced = feat.slice_vector(kept, "v", "s", indices=[0, 2])
+    assert [list(r["s"]) for r in sliced.collect()] == [[0.0, 0.5], [-2.0, 0.0]]
+
+
+def test_median_impute_lower_middle(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1.0, nan), (2.0, nan), (nan, 3.0), (4.0, 4.0), (5.0, 5.0)], "a double, b double")
+    out = feat.median_impute(df, ["a", "b"]).collect()
+    assert [r["a"] for r in out] == [1.0, 2.0, 2.0, 4.0, 5.0]
+    assert [r["b"] for r in out] == [4.0, 4.0, 3.0, 4.0, 5.0]
+
+
+def test_profile_helpers(spark):
+    from pyspark.ml.linalg import Vectors
+    from framelearn.operators import profile
+    df = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), (None, "x")], "r string, c string")
+    assert sorted(r[0] or "" for r in profile.distinct_values(df, "r").collect()) == ["", "a", "b"]
+    wide = {r["r"]: (r["x"], r["y"]) for r in profile.contingency_wide(df, "r", "c").collect()}
+    assert wide["a"] == (1, 1) and wide["b"] == (1, 0)
+    probs = spark.createDataFrame([(1, Vectors.dense([0.9, 0.1])), (2, Vectors.dense([0.2, 0.8])),
+                                   (3, Vectors.dense([0.5, 0.5]))], ["id", "probability"])
+    assert [r["id"] for r in profile.top_by_probability(probs, 2, 0, order_by=["id"]).collect()] == [1, 3]
+    assert [r["id"] for r in profile.top_by_probability(probs, 2, None, order_by=["id"]).collect()] == [1, 2]
