@@ -108,11 +108,11 @@ JOBS: dict[str, Callable[..., JobResult]] = {
 
 
 def write_result(result: JobResult, out: str) -> None:
-    result.table.write.mode("overwrite").parquet(f"{out}/table")
+    result.table.write.parquet(f"{out}/table")
     values = {}
     for name, value in result.reports.items():
         if isinstance(value, DataFrame):
-            value.write.mode("overwrite").parquet(f"{out}/{name}")
+            value.write.parquet(f"{out}/{name}")
         elif hasattr(value, "write") or hasattr(value, "getVectors"):
             continue
         else:
@@ -121,7 +121,7 @@ def write_result(result: JobResult, out: str) -> None:
         spark = result.table.sparkSession
         text = json.dumps(values, default=str, sort_keys=True)
         spark.createDataFrame([(text,)], "report string").coalesce(1) \
-            .write.mode("overwrite").text(f"{out}/reports_json")
+            .write.text(f"{out}/reports_json")
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -207,8 +207,8 @@ def run_model_train_save(spark: SparkSession, input_dir: str,
     base = job_dir(spark, "tumour", fresh=True) if model_dir is None or pipeline_dir is None else None
     model_dir = model_dir or f"{base}/pipeline_model"
     pipeline_dir = pipeline_dir or f"{base}/pipeline_definition"
-    model.write().overwrite().save(model_dir)
-    pipeline.write().overwrite().save(pipeline_dir)
+    model.write().save(model_dir)
+    pipeline.write().save(pipeline_dir)
     _SAVED[(id(spark), input_dir, "pipeline_model")] = model_dir
     scored = _score_columns(model.transform(test), ["scn", "class", "label"])
     return JobResult(scored, {"model_dir": model_dir, "pipeline_dir": pipeline_dir})
@@ -265,7 +265,7 @@ def run_cv_tuning(spark: SparkSession, input_dir: str, model_dir: str | None = N
     scores = [float(m) for m in tuned.avgMetrics]
     best = best_index(scores, larger_is_better=True)
     model_dir = model_dir or f"{job_dir(spark, 'tumour', fresh=True)}/tuned_model"
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     if settings is None:
         _SAVED[(id(spark), input_dir, "tuned_model")] = model_dir
     rows = [(int(m[lr.maxIter]), float(m[lr.regParam]), float(m[lr.elasticNetParam]),

@@ -68,7 +68,7 @@ def apply_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", quote: str = '"',
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Write a folder of delimited text files with a header, losslessly.
 
     Quotes inside values are doubled, white space is kept (Spark trims it on

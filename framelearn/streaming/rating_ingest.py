@@ -1,11 +1,12 @@
 """Continuous ingestion of per-movie rating files landing in a folder.
 
-Structured Streaming's file source lists the landing folder, remembers every
-path it has read in its checkpoint, and hands each new file whole to one
-micro-batch. Each batch is parsed with the batch loader's rules and written
-under its batch id with overwrite: a batch re-run after a failure replaces
-its own output instead of adding to it, so every file lands in the ratings
-table exactly once across stops and restarts.
+Structured Streaming's file source lists the landing folder and records every
+path it has read in its checkpoint, so a file is read once even if it lands
+again. Each new file arrives whole in one row and is parsed inside that row
+(headers counted in the row, lines exploded), so the query is a stateless
+map with no shuffle. Ratings and rejected lines go to two Parquet file sinks;
+the file sink commits each micro-batch to its metadata log, so after a stop,
+a failure or a restart every file's rows appear in the tables exactly once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from framelearn.sources.ratings import RATINGS_COLUMNS, REJECTED_COLUMNS, explode_file_text, parse_ratings
+from framelearn.sources.ratings import (RATINGS_COLUMNS, REJECTED_COLUMNS, classify_file_texts,
+                                        split_verdicts)
 
 
 def _strip_scheme(path: str) -> str:
@@ -41,39 +43,40 @@ def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return stream.select(relative_path("_metadata.file_path", landing_dir).alias("file_path"), "value")
 
 
-def write_batch(output_dir: str, quarantine_dir: str):
-    """The ``foreachBatch`` function: parse one micro-batch of files and write
-    ratings and rejected lines under ``batch_id=<id>``, replacing any earlier
-    attempt of the same batch."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        lines = explode_file_text(batch)
-        ratings, rejected = parse_ratings(lines)
-        ratings.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-    return run
-
-
 def start_ingest(spark: SparkSession, landing_dir: str, output_dir: str, quarantine_dir: str,
                  checkpoint_dir: str, available_now: bool = True,
                  processing_time: str | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start (or resume from ``checkpoint_dir``) the ingestion query.
+                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start (or resume from ``checkpoint_dir``) the two ingestion queries:
+    parsed ratings into ``output_dir`` and rejected lines into
+    ``quarantine_dir``.
 
-    With ``available_now`` the query processes every file present and then
-    stops; otherwise it keeps polling every ``processing_time``.
+    With ``available_now`` the queries process every file present and then
+    stop; otherwise they poll every ``processing_time``.
     """
-    writer = (landed_files(spark, landing_dir, max_files_per_trigger).writeStream
-              .foreachBatch(write_batch(output_dir, quarantine_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    queries = []
+    for name, frame, path in _outputs(spark, landing_dir, output_dir, quarantine_dir,
+                                      max_files_per_trigger):
+        writer = (frame.writeStream.format("parquet").outputMode("append")
+                  .option("path", path)
+                  .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+                  .queryName(f"rating_ingest_{name}_{abs(hash(path)) % 10_000_000}"))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        queries.append(writer.start())
+    return queries
+
+
+def _outputs(spark, landing_dir, output_dir, quarantine_dir, max_files_per_trigger):
+    ratings, rejected = split_verdicts(
+        classify_file_texts(landed_files(spark, landing_dir, max_files_per_trigger)))
+    return [("ratings", ratings, output_dir), ("rejected", rejected, quarantine_dir)]
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The ratings table kept current by the ingestion query."""
+    """The ratings table kept current by the ingestion query (committed batches only)."""
     return spark.read.parquet(output_dir).select(*RATINGS_COLUMNS)
 
 

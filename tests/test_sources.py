@@ -102,3 +102,17 @@ def test_libsvm_parse(spark):
     assert got == {1: (0.0, 3, [0, 2], [2.5, 1.0]), 4: (1.0, 3, [1], [4.0]), 5: (1.0, 3, [], [])}
     dense = {r["line_id"]: r["dense"] for r in libsvm.with_dense(parsed).collect()}
     assert dense == {1: [2.5, 0.0, 1.0], 4: [0.0, 4.0, 0.0], 5: [0.0, 0.0, 0.0]}
+
+
+def test_whole_file_parser_agrees_with_line_parser(spark):
+    from pyspark.sql import functions as F
+    from framelearn.sources.ratings import classify_file_texts, explode_file_text, parse_ratings, split_verdicts
+    # Made-up whole files: good, header-only, no header, two headers, CR endings, empty last line.
+    files = [("m/1.txt", "1:\n10,3,2005-09-06\n11,6,2005-01-01\n"), ("m/2.txt", "2:\n"),
+             ("m/3.txt", "30,5,2000-01-01\n"), ("m/4.txt", "4:\n5:\n31,5,2000-01-01\n"),
+             ("m/6.txt", "6:\r\n40,2,2001-02-03\r\n\n")]
+    df = spark.createDataFrame(files, "file_path string, value string")
+    by_row = [sorted(tuple(r) for r in part.collect()) for part in split_verdicts(classify_file_texts(df))]
+    by_line = [sorted(tuple(r) for r in part.collect()) for part in parse_ratings(explode_file_text(df))]
+    assert by_row == by_line
+    assert [r[1] for r in by_row[0]] == [10, 40]
