@@ -142,6 +142,12 @@ def with_sparse_term_counts(df: DataFrame, tokens: str, vocab: Column,
 def word2vec(df: DataFrame, tokens: str, size: int = 3, window: int = 5, min_count: int = 0,
              max_iter: int = 1, seed: int = 1234, output: str = "mean_vector"):
     """Skip-gram word vectors; ``transform`` gives each row the mean of its
-    tokens' vectors."""
+    tokens' vectors.
+
+    The trainer reads sentences in partition order, so they are first put in
+    an order given by their content; the same input and seed then give the
+    same vectors however the input is partitioned.
+    """
+    ordered = df.select(tokens).orderBy(F.xxhash64(F.col(tokens)), F.col(tokens))
     return Word2Vec(inputCol=tokens, outputCol=output, vectorSize=size, windowSize=window,
-                    minCount=min_count, maxIter=max_iter, seed=seed).fit(df)
+                    minCount=min_count, maxIter=max_iter, seed=seed).fit(ordered)

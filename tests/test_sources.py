@@ -116,3 +116,18 @@ def test_whole_file_parser_agrees_with_line_parser(spark):
     by_line = [sorted(tuple(r) for r in part.collect()) for part in parse_ratings(explode_file_text(df))]
     assert by_row == by_line
     assert [r[1] for r in by_row[0]] == [10, 40]
+
+
+def test_rating_files_from_folder(spark, tmp_path):
+    from framelearn.sources.ratings import parse_rating_files, parse_ratings, read_rating_files
+    # Made-up rating files in a nested folder, one with CR line endings.
+    (tmp_path / "p0").mkdir()
+    (tmp_path / "p0" / "mv_1.txt").write_text("1:\n10,3,2005-09-06\n11,x,2005-01-01\n")
+    (tmp_path / "p0" / "mv_2.txt").write_bytes(b"2:\r\n12,4,2004-02-29\r\n")
+    (tmp_path / "mv_3.txt").write_text("13,4,2004-02-28\n")
+    ratings, rejected = parse_rating_files(spark, str(tmp_path))
+    got = sorted((r["movie_id"], r["user_id"], r["line_no"]) for r in ratings.collect())
+    assert got == [(1, 10, 2), (2, 12, 2)]
+    assert sorted(r["line_no"] for r in rejected.collect()) == [1, 3]
+    by_line = parse_ratings(read_rating_files(spark, str(tmp_path)))
+    assert sorted(map(tuple, by_line[0].collect())) == sorted(map(tuple, ratings.collect()))

@@ -109,3 +109,21 @@ def test_vocabulary_and_term_counts(spark):
     counted = tx.with_sparse_term_counts(df, "filtered", tx.vocabulary_map(["z", "x"])).collect()
     assert [(r["indices"], r["values"]) for r in counted][0] == ([0, 1], [2.0, 1.0])
     assert [(r["indices"], r["values"]) for r in counted][-1] == ([], [])
+
+
+def test_word_vectors_repeatable_and_means(spark):
+    import numpy as np
+    # Made-up sentences, case kept and split at white space.
+    sentences = ["Hi I heard about Spark", "I wish Java could use case classes",
+                 "Logistic regression models are neat"]
+    df = spark.createDataFrame([(s.split(" "),) for s in sentences], "words array<string>")
+    first = tx.word2vec(df, "words", size=3, seed=42)
+    again = tx.word2vec(df.repartition(1), "words", size=3, seed=42)
+    vec = {r["word"]: np.array(r["vector"]) for r in first.getVectors().collect()}
+    assert len(vec) == 16
+    assert all(np.allclose(vec[r["word"]], r["vector"]) for r in again.getVectors().collect())
+    for row in first.transform(df).select("words", tx.as_array("mean_vector").alias("m")).collect():
+        want = sum(vec[w] for w in row["words"]) / len(row["words"])
+        assert np.allclose(row["m"], want)
+    synonyms = [w for w, _ in first.findSynonymsArray("Java", 2)]
+    assert len(synonyms) == 2 and "Java" not in synonyms
