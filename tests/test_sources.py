@@ -131,3 +131,30 @@ def test_rating_files_from_folder(spark, tmp_path):
     assert sorted(r["line_no"] for r in rejected.collect()) == [1, 3]
     by_line = parse_ratings(read_rating_files(spark, str(tmp_path)))
     assert sorted(map(tuple, by_line[0].collect())) == sorted(map(tuple, ratings.collect()))
+
+
+def test_csv_declared_and_inferred(spark, tmp_path):
+    from pyspark.sql import types as T
+    from framelearn.sources.delimited import read_csv_inferred, read_csv_typed
+    # Made-up headerless readings: '?' in one cell must not drop the row.
+    (tmp_path / "a.csv").write_text("1000025,5,1,1,?,2\n1002945,5,4,4,10,4\n")
+    schema = T.StructType([T.StructField(n, T.IntegerType()) for n in ["scn", "ct", "ucs", "ucs2", "bn", "class"]])
+    rows = read_csv_typed(spark, str(tmp_path / "a.csv"), schema).collect()
+    assert [r["bn"] for r in rows] == [None, 10] and [r["class"] for r in rows] == [2, 4]
+    (tmp_path / "b.csv").write_text("id,x\n1,?\n2,2.5\n")
+    inferred = read_csv_inferred(spark, str(tmp_path / "b.csv"), null_value="?")
+    assert dict(inferred.dtypes) == {"id": "int", "x": "double"}
+    assert [r["x"] for r in inferred.orderBy("id").collect()] == [None, 2.5]
+
+
+def test_command_line_run(tmp_path, sf001):
+    import os
+    import subprocess
+    import sys
+    out = tmp_path / "out"
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-m", "framelearn", "run", "tumour_class_balance",
+                           "--input", sf001, "--output", str(out)], env=env, capture_output=True,
+                          timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(p.suffix == ".parquet" for p in (out / "tumour_class_balance" / "table").iterdir())
