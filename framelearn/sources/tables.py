@@ -45,9 +45,17 @@ def complete_condition(df: DataFrame, columns: Iterable[str] | None = None):
     return all_of(conds)
 
 
+# Above this many columns the null check is one array test instead of a
+# conjunction: a conjunction of hundreds of terms compiles to code too large for
+# whole-stage generation, while narrow conjunctions still reach the Parquet scan.
+WIDE_COLUMNS = 64
+
+
 def no_null_condition(df: DataFrame, columns: Iterable[str] | None = None):
     """A predicate true when none of ``columns`` (default: all) is null."""
     cols = list(columns) if columns is not None else df.columns
+    if len(cols) > WIDE_COLUMNS:
+        return ~F.array_contains(F.array(*[F.col(c).isNull() for c in cols]), True)
     return all_of([F.col(c).isNotNull() for c in cols])
 
 
