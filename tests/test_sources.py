@@ -158,3 +158,21 @@ def test_command_line_run(tmp_path, sf001):
                           timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(p.suffix == ".parquet" for p in (out / "tumour_class_balance" / "table").iterdir())
+
+
+def test_digit_jobs_on_made_up_files(spark, tmp_path):
+    from framelearn.plans import digits
+    files =_files(spark).selectExpr("path", "timestamp_ntz'2020-01-01 00:00:00' AS modified",
+                                     "length(content) AS length", "content")
+    files.write.parquet(str(tmp_path / "idx_files.parquet"))
+    examples = digits.run_digit_examples(spark, str(tmp_path))
+    rows = examples.table.collect()
+    assert sorted((r["dataset"], r["ordinal"], r["label"]) for r in rows) == [
+        ("d/a", 0, 1), ("d/a", 1, 9), ("d/a", 2, 255)]
+    assert all(len(r["features"]) == 6 and max(r["features"]) <= 1.0 for r in rows)
+    assert [sum(r["label_vec"]) for r in sorted(rows, key=lambda r: r["ordinal"])] == [1.0, 1.0, 0.0]
+    not_paired = {r["dataset"] for r in examples.reports["datasets_not_paired"].collect()}
+    assert {"d/b", "d/c", "d/e", "d/f"} <= not_paired and "d/a" not in not_paired
+    sized = digits.run_image_size_filter(spark, str(tmp_path), size=6)
+    assert sized.table.count() == 3 and sized.reports["dropped"].first()[0] == 2
+    assert sized.table.schema["pixels"].metadata["size"] == 6
