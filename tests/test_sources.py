@@ -162,7 +162,7 @@ def test_command_line_run(tmp_path, sf001):
 
 def test_digit_jobs_on_made_up_files(spark, tmp_path):
     from framelearn.plans import digits
-    files =_files(spark).selectExpr("path", "timestamp_ntz'2020-01-01 00:00:00' AS modified",
+    files = _files(spark).selectExpr("path", "timestamp_ntz'2020-01-01 00:00:00' AS modified",
                                      "length(content) AS length", "content")
     files.write.parquet(str(tmp_path / "idx_files.parquet"))
     examples = digits.run_digit_examples(spark, str(tmp_path))
