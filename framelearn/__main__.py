@@ -97,6 +97,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "rating_recommend_all_movies": _plain(ratings.rating_recommend_all_movies),
     "rating_recommend_user_subset": _plain(ratings.rating_recommend_user_subset),
     "rating_recommend_movie_subset": _plain(ratings.rating_recommend_movie_subset),
+    "rating_recommendation_quality": _plain(ratings.rating_recommendation_quality),
     "idx_file_audit": _plain(digits.idx_file_audit),
     "idx_image_load": lambda s, i, model_dir=None: digits.run_image_load(s, i),
     "idx_label_load": lambda s, i, model_dir=None: digits.run_label_load(s, i),

@@ -124,3 +124,22 @@ def test_als_drops_cold_start(spark, sf001):
     known = test.join(model.userFactors.select(F.col("id").alias("user_id")), "user_id", "left_semi") \
                 .join(model.itemFactors.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
     assert scored.count() == known.count()
+
+
+def test_recommendation_quality_brute_force(spark, sf001):
+    model, test, _ = ratings.fit_als(spark, sf001)
+    recs = ratings.rating_recommend_all_users(spark, sf001).collect()
+    liked = {(r["user_id"], r["movie_id"]) for r in test.where("rating >= 4").collect()}
+    top = {}
+    for r in recs:
+        top.setdefault(r["user_id"], set()).add(r["movie_id"])
+    users = {u for u, _ in liked}
+    per_user = []
+    for u in users:
+        mine = {m for v, m in liked if v == u}
+        hits = len(top.get(u, set()) & mine)
+        per_user.append((hits / 10, hits / len(mine)))
+    got = {r["metric"]: r["value"] for r in ratings.rating_recommendation_quality(spark, sf001).collect()}
+    assert got["users_scored"] == len(users)
+    assert math.isclose(got["precision_at_k"], sum(p for p, _ in per_user) / len(users), rel_tol=1e-9)
+    assert math.isclose(got["recall_at_k"], sum(r for _, r in per_user) / len(users), rel_tol=1e-9)
