@@ -23,7 +23,7 @@ from framelearn.operators import metrics, models, profile, sampling
 from framelearn.operators.batches import map_batches
 from framelearn.operators.tuning import add_fold_column, best_index, grid
 from framelearn.plans.common import JobResult
-from framelearn.session import job_dir
+from framelearn.session import ensure_checkpoint_dir, job_dir
 from framelearn.sources.delimited import apply_schema
 from framelearn.sources.tables import complete_condition, read_table
 
@@ -196,10 +196,19 @@ def saved_model_dir(spark: SparkSession, input_dir: str, kind: str) -> str | Non
     return _SAVED.get((id(spark), input_dir, kind))
 
 
+def checkpointed_parts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stratified split written once to the shared checkpoint folder.
+
+    Fitting and scoring both read it, so its shuffles and window run once,
+    and a lost executor re-reads the files instead of recomputing the split.
+    """
+    ensure_checkpoint_dir(spark)
+    return split_parts(load_complete(spark, input_dir)).checkpoint(eager=True)
+
+
 def run_model_train_save(spark: SparkSession, input_dir: str,
                          model_dir: str | None = None, pipeline_dir: str | None = None) -> JobResult:
-    complete = load_complete(spark, input_dir)
-    parts = split_parts(complete)
+    parts = checkpointed_parts(spark, input_dir)
     train = parts.where(F.col("part") == "train").drop("part")
     test = parts.where(F.col("part") == "test").drop("part")
     pipeline = logistic_pipeline()
@@ -247,8 +256,7 @@ def run_cv_tuning(spark: SparkSession, input_dir: str, model_dir: str | None = N
                   parallelism: int = 2, settings: dict | None = None) -> JobResult:
     """Feature stages are fitted once on the training part; the cross-validator
     is the pipeline's last stage and refits only the logistic model per fold."""
-    complete = load_complete(spark, input_dir)
-    parts = split_parts(complete)
+    parts = checkpointed_parts(spark, input_dir)
     train = add_fold_column(parts.where(F.col("part") == "train").drop("part"), 3, SEED,
                             fold_col="fold")
     test = parts.where(F.col("part") == "test").drop("part")
