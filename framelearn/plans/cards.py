@@ -7,11 +7,14 @@ are clustered unscaled unless a scaler is applied first.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from framelearn.operators import features as feat
 from framelearn.operators import metrics, models, profile
@@ -100,25 +103,31 @@ def card_kmeans_segmentation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_choose_k(spark: SparkSession, input_dir: str, ks=range(3, 11), folds: int = 3,
-                 seed: int = 1234) -> JobResult:
+                 seed: int = 1234, parallelism: int = 2) -> JobResult:
     """Cross-validated silhouette for each k; the best k is refitted on all rows.
 
     Each fold's training part is fitted once per k and its held-out part is
     scored by mean silhouette (squared Euclidean). Ties go to the smaller k.
+    The (k, fold) fits are independent and seeded, so up to ``parallelism``
+    of them run at once without changing any score.
     """
     vecs = add_fold_column(load_vectors(spark, input_dir), folds, seed, key=[KEY]).persist()
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
     ks = list(ks)
-    scores = []
-    for k in ks:
-        per_fold = []
-        for f in range(folds):
-            train = vecs.where(F.col("fold") != f)
-            held = vecs.where(F.col("fold") == f)
-            model = models.kmeans(k=k, seed=seed, max_iter=20).fit(train)
-            per_fold.append(evaluator.evaluate(model.transform(held)))
-        scores.append(sum(per_fold) / folds)
+
+    def score(task: tuple[int, int]) -> float:
+        k, f = task
+        model = models.kmeans(k=k, seed=seed, max_iter=20).fit(vecs.where(F.col("fold") != f))
+        return float(evaluator.evaluate(model.transform(vecs.where(F.col("fold") == f))))
+
+    tasks = [(k, f) for k in ks for f in range(folds)]
+    pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
+    try:
+        fold_scores = list(pool.map(inheritable_thread_target(spark)(score), tasks))
+    finally:
+        pool.shutdown()
+    scores = [sum(fold_scores[i * folds:(i + 1) * folds]) / folds for i in range(len(ks))]
     best = best_index(scores, larger_is_better=True)
     final: KMeansModel = models.kmeans(k=ks[best], seed=seed, max_iter=20).fit(vecs)
     table = spark.createDataFrame([(k, float(s), i == best) for i, (k, s) in enumerate(zip(ks, scores))],
