@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelearn.llm import encoding, packing, quality_rules, secrets, sharding, token_counts, url_filter
+from framelearn.llm import (
+    encoding,
+    near_duplicates,
+    packing,
+    page_text,
+    quality_rules,
+    secrets,
+    sharding,
+    token_counts,
+    url_filter,
+    vector_search,
+)
 from framelearn.sources.tables import read_table
 
 SHARDS = 16
@@ -50,15 +61,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         secrets.listed("secret_spans").alias("spans"))
 
 
-def _tokenizer() -> str:
+def tokenizer() -> str:
     return encoding.read_tokenizer(TOKENIZER)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = encoding.encode(docs, _tokenizer()).select("doc_id", "ids")
-    return encoding.decode(coded, _tokenizer()).select(
+    coded = encoding.encode(docs, tokenizer()).select("doc_id", "ids")
+    return encoding.decode(coded, tokenizer()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -66,11 +77,26 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding per document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    counted = token_counts.attribute(token_counts.line_sections(docs), _tokenizer())
+    counted = token_counts.attribute(token_counts.line_sections(docs), tokenizer())
     return counted.select("doc_id", F.posexplode(F.arrays_zip("sections", "n_tokens"))).select(
         "doc_id", F.col("pos").alias("line_no"), "col.sections.start", "col.sections.end", "col.n_tokens")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
-    return packing.pack(read_table(spark, folder, "documents"), _tokenizer(), SEQUENCE_TOKENS)
+    return packing.pack(read_table(spark, folder, "documents"), tokenizer(), SEQUENCE_TOKENS)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles."""
+    return near_duplicates.group(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return vector_search.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
