@@ -57,9 +57,9 @@ def kmeans(k: int = 4, seed: int = 1, max_iter: int = 20, **kw) -> KMeans:
     return KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="euclidean", **kw)
 
 
-def bisecting_kmeans(k: int = 2, seed: int = 1, **kw) -> BisectingKMeans:
+def bisecting_kmeans(k: int = 2, seed: int = 1, max_iter: int = 100, **kw) -> BisectingKMeans:
     """Top-down divisive k-means."""
-    return BisectingKMeans(k=k, seed=seed, distanceMeasure="euclidean", **kw)
+    return BisectingKMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="euclidean", **kw)
 
 
 def probability_of(index: int, column: str = "probability") -> Column:

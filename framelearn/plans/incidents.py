@@ -62,7 +62,8 @@ def incident_category_decode(spark: SparkSession, input_dir: str) -> DataFrame:
     fit_rows = df.where(F.col("reported_at") < F.lit(FIT_BEFORE).cast("timestamp_ntz"))
     indexer = StringIndexer(inputCol="category", outputCol="label_index",
                             stringOrderType="frequencyDesc", handleInvalid="keep").fit(fit_rows)
-    decoder = IndexToString(inputCol="label_index", outputCol="decoded", labels=indexer.labels)
+    decoder = IndexToString(inputCol="label_index", outputCol="decoded",
+                            labels=[*indexer.labels, "__unknown"])
     return decoder.transform(indexer.transform(df)).select(
         "incident_id", "category", "label_index", "decoded")
 
@@ -190,10 +191,10 @@ def run_text_classification(spark: SparkSession, input_dir: str, seed: int = 100
     terms = collect_terms(vocabulary(train))
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol="filtered", outputCol="features")
     labels = StringIndexer(inputCol="category", outputCol="label",
-                           stringOrderType="frequencyDesc", handleInvalid="keep").fit(train)
+                           stringOrderType="frequencyDesc").fit(train)
     lr = LogisticRegression(maxIter=20, regParam=0.3, elasticNetParam=0.0, family="multinomial")
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    model = Pipeline(stages=[counter, labels, lr, decode]).fit(train)
+    model = Pipeline(stages=[counter, lr, decode]).fit(labels.transform(train))
     scored = model.transform(test).persist()
     table = profile.contingency_table(scored, "category", "predicted")
     top = (scored.select("incident_id", "descript", "category", "predicted",

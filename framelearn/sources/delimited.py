@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from framelearn.sources.tables import WHITE_SPACE
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 # A quoted empty field is read as this marker and then turned back into "",
 # because the reader would otherwise fold it into null like an unquoted one.
@@ -45,11 +47,11 @@ def tolerant_cast(col: Column, data_type: T.DataType) -> Column:
     digits, so '1.5', '?' and '' become null rather than being truncated.
     """
     if isinstance(data_type, _INTEGRAL):
-        text = F.trim(col.cast("string"))
+        text = F.trim(col.cast("string"), F.lit(WHITE_SPACE))
         return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(data_type))
     if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType, T.DateType,
                               T.TimestampType, T.TimestampNTZType, T.BooleanType)):
-        return F.trim(col.cast("string")).try_cast(data_type)
+        return F.trim(col.cast("string"), F.lit(WHITE_SPACE)).try_cast(data_type)
     return col.try_cast(data_type)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelearn.sources.tables import WHITE_SPACE
+
 
 def read_libsvm_files(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """LIBSVM files through Spark's own reader: ``label double, features vector``."""
@@ -22,7 +24,7 @@ def parse_lines(lines: DataFrame, line: str = "line", keep: list[str] | None = N
     1-based indices. Everything is SQL expressions, one pass, no shuffle.
     """
     keep = keep or []
-    text = F.trim(F.col(line))
+    text = F.trim(F.col(line), F.lit(WHITE_SPACE))
     kept = lines.where(text.isNotNull() & (text != "") & ~text.startswith("#"))
     parts = F.filter(F.split(text, " "), lambda t: t != "")
     staged = kept.select(*keep, parts.alias("__parts"))
