@@ -33,9 +33,10 @@ from framelearn.llm.tables import text_or_empty
 
 PIECE_CHARS = 1 << 15  # longer texts are encoded in pieces of this many characters
 WINDOW_CHARS = 64  # first reach of a window on either side of a join
-CACHED_WORDS = 1 << 20  # words remembered by a worker before it starts afresh
+CACHED_WORDS = 1 << 19  # words remembered by a worker before it starts afresh
 CACHED_CHARS = 64  # longer words are not remembered
-ROWS = 2000  # texts encoded at once
+ROWS = 2000  # texts worked on at once
+SLICE_BYTES = 1 << 22  # of these texts together; a single text may be longer
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -81,21 +82,24 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         """(id, first character) of each token of ``word`` as 32-bit pairs."""
-        if self._pattern and len(word) <= CACHED_CHARS and self._latin.fullmatch(word):
-            pairs = []
+        plain = word.isascii() and word.isprintable() and "<" not in word
+        pairs: list[int] = []
+        if self._pattern and len(word) <= CACHED_CHARS and (plain or self._latin.fullmatch(word)):
+            tokenize = self.tokenizer.model.tokenize
             for match in self._pattern.finditer(word.lower()):
                 part, begin = match[0], match.start()
-                if part.isascii():
-                    pairs += [(t.id, begin + t.offsets[0]) for t in self.tokenizer.model.tokenize(part)]
+                if plain or part.isascii():
+                    for token in tokenize(part):
+                        pairs += (token.id, begin + token.offsets[0])
                 else:
                     at = [i for i, c in enumerate(part, begin) for _ in c.encode()]
                     place = 0
-                    for token in self.tokenizer.model.tokenize(part.translate(self._as_bytes)):
-                        pairs.append((token.id, at[place]))
+                    for token in tokenize(part.translate(self._as_bytes)):
+                        pairs += (token.id, at[place])
                         place += int(self.bytes_of[token.id])
         else:
-            pairs = self._library(word)
-        found = array("I", chain.from_iterable(pairs)).tobytes()
+            pairs += chain.from_iterable(self._library(word))
+        found = array("I", pairs).tobytes()
         if len(word) <= CACHED_CHARS:
             if len(self._words) >= CACHED_WORDS:
                 self._words.clear()
@@ -194,12 +198,25 @@ def encoder(config: str) -> Encoder:
     return Encoder(config)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` of up to ``ROWS`` rows and about ``SLICE_BYTES`` bytes of
+    text and binary data, so that memory does not depend on how long texts are."""
+    size = np.zeros(batch.num_rows, dtype=np.int64)
+    for column in batch.columns:
+        if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+            size += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    place = np.cumsum(size) // SLICE_BYTES + np.arange(batch.num_rows) // ROWS
+    borders = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(borders, borders[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def add_column(df: DataFrame, name: str, kind: str, work) -> DataFrame:
-    """``df`` with a column worked out from Arrow batches of ``ROWS`` rows."""
+    """``df`` with a column worked out from Arrow batches, a slice at a time."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
+            for part in slices(batch):
                 yield pa.RecordBatch.from_arrays([*part.columns, work(part)], [*part.schema.names, name])
 
     return df.mapInArrow(apply, T.StructType([*df.schema.fields, T.StructField(name, T._parse_datatype_string(kind))]))
