@@ -36,7 +36,7 @@ WINDOW_CHARS = 64  # first reach of a window on either side of a join
 CACHED_WORDS = 1 << 19  # words remembered by a worker before it starts afresh
 CACHED_CHARS = 64  # longer words are not remembered
 ROWS = 2000  # texts worked on at once
-SLICE_BYTES = 1 << 22  # of these texts together; a single text may be longer
+SLICE_BYTES = 1 << 21  # of these texts together; a single text may be longer
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:

@@ -11,14 +11,12 @@ group with seeds of their own and exchange their best packings between eras.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framelearn.llm.encoding import add_column, encode
+from framelearn.llm.encoding import encode
 from framelearn.llm.tables import stored
 
 GROUP_PIECES = 4096
@@ -132,17 +130,14 @@ def pack_groups(groups: DataFrame, capacity: int) -> DataFrame:
 def pieces(docs: DataFrame, config: str, capacity: int, end_id: int, key: str, text: str) -> DataFrame:
     """``key, piece, start, length, ids_crc32`` of every piece of every document.
     A document is its token ids and a closing ``end_id``."""
-    def cut(batch: pa.RecordBatch) -> pa.Array:
-        found = []
-        for ids in batch.column("ids").to_pylist():
-            data = (ids or b"") + end_id.to_bytes(4, "little")
-            parts = [data[a:a + 4 * capacity] for a in range(0, len(data), 4 * capacity)]
-            found.append([{"piece": n, "start": n * capacity, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for n, p in enumerate(parts)])
-        return pa.array(found, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])))
-
-    encoded = encode(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), config, "_text").select("_key", "ids")
-    cut_up = add_column(encoded, "parts", "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>", cut)
-    return cut_up.select(F.col("_key").alias(key), F.inline("parts"))
+    encoded = encode(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), config, "_text")
+    ended = encoded.select("_key", F.concat(F.coalesce("ids", F.lit(bytearray())), F.lit(bytearray(end_id.to_bytes(4, "little")))).alias("data"))
+    size = 4 * capacity
+    cut_up = ended.select("_key", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.floor((F.octet_length("data") - 1) / size).cast("int")),
+        lambda n: F.substr("data", n * size + 1, F.lit(size)))).alias("piece", "part"))
+    return cut_up.select(F.col("_key").alias(key), "piece", (F.col("piece").cast("long") * capacity).alias("start"),
+                         (F.octet_length("part") / 4).cast("long").alias("length"), F.crc32("part").alias("ids_crc32"))
 
 
 def pack(docs: DataFrame, config: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
