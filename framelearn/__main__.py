@@ -42,6 +42,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
         pipeline_dir=model_dir and f"{model_dir}/pipeline_definition"),
     "tumour_batch_scoring": lambda s, i, model_dir=None: tumour.run_batch_scoring(
         s, i, model_dir=model_dir and f"{model_dir}/pipeline_model"),
+    "tumour_out_of_fold_scores": lambda s, i, model_dir=None: tumour.run_out_of_fold_scores(
+        s, i, pipeline_dir=model_dir and f"{model_dir}/pipeline_definition"),
     "tumour_cv_tuning": lambda s, i, model_dir=None: tumour.run_cv_tuning(
         s, i, model_dir=model_dir and f"{model_dir}/tuned_model"),
     "tumour_tuned_model_report": lambda s, i, model_dir=None: tumour.run_tuned_model_report(
@@ -55,6 +57,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "rental_quantile_buckets": lambda s, i, model_dir=None: rentals.run_quantile_buckets(s, i),
     "rental_fixed_buckets": _plain(rentals.rental_fixed_buckets),
     "rental_polynomial_features": _plain(rentals.rental_polynomial_features),
+    "rental_gap_impute": _plain(rentals.rental_gap_impute),
     "rental_demand_regression": lambda s, i, model_dir=None: rentals.run_demand_regression(s, i),
     "card_mean_impute": _plain(cards.card_mean_impute),
     "card_row_normalize": _plain(cards.card_row_normalize),
@@ -93,10 +96,14 @@ JOBS: dict[str, Callable[..., JobResult]] = {
         s, i, table_dir=model_dir and f"{model_dir}/latest"),
     "rating_als_evaluation": lambda s, i, model_dir=None: ratings.run_als_evaluation(
         s, i, model_dir=model_dir and f"{model_dir}/als"),
-    "rating_recommend_all_users": _plain(ratings.rating_recommend_all_users),
-    "rating_recommend_all_movies": _plain(ratings.rating_recommend_all_movies),
-    "rating_recommend_user_subset": _plain(ratings.rating_recommend_user_subset),
-    "rating_recommend_movie_subset": _plain(ratings.rating_recommend_movie_subset),
+    "rating_recommend_all_users": lambda s, i, model_dir=None: JobResult(
+        ratings.rating_recommend_all_users(s, i, model_dir and f"{model_dir}/als")),
+    "rating_recommend_all_movies": lambda s, i, model_dir=None: JobResult(
+        ratings.rating_recommend_all_movies(s, i, model_dir and f"{model_dir}/als")),
+    "rating_recommend_user_subset": lambda s, i, model_dir=None: JobResult(
+        ratings.rating_recommend_user_subset(s, i, model_dir and f"{model_dir}/als")),
+    "rating_recommend_movie_subset": lambda s, i, model_dir=None: JobResult(
+        ratings.rating_recommend_movie_subset(s, i, model_dir and f"{model_dir}/als")),
     "rating_recommendation_quality": _plain(ratings.rating_recommendation_quality),
     "idx_file_audit": _plain(digits.idx_file_audit),
     "idx_image_load": lambda s, i, model_dir=None: digits.run_image_load(s, i),

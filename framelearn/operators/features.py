@@ -8,7 +8,7 @@ back into the plan as literals.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import (MaxAbsScaler, MinMaxScaler, Normalizer, PCA,
                                 StandardScaler, VectorIndexer)
@@ -29,25 +29,37 @@ def as_double_array(columns: Sequence[str]) -> Column:
     return F.array(*[F.col(c).cast("double") for c in columns])
 
 
-def mean_impute(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace null and NaN with the mean of the column's present values.
+def present(column: str, markers: Mapping[str, float]) -> Column:
+    """The column's value, or null where it is null, NaN or the column's marker."""
+    there = ~F.isnan(F.col(column))
+    if column in markers:
+        there = there & (F.col(column) != markers[column])
+    return F.when(there, F.col(column))
+
+
+def _filled(df: DataFrame, fills: Mapping[str, float | None], markers: Mapping[str, float]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(present(c, markers), F.lit(v).cast("double")) for c, v in fills.items()})
+
+
+def mean_impute(df: DataFrame, columns: Sequence[str], markers: Mapping[str, float] | None = None) -> DataFrame:
+    """Replace null, NaN and the ``markers`` of columns (a value that stands for
+    a missing one) with the mean of the column's present values.
 
     The means come from one aggregation pass over the whole table. A column
-    with no present value keeps its missing values as null.
+    with no present value gets null in place of its missing values.
     """
-    def present(c: str) -> Column:
-        return F.when(~F.isnan(F.col(c)), F.col(c))
+    means = df.agg(*[F.avg(present(c, markers or {})).alias(c) for c in columns]).first()
+    return _filled(df, {c: means[c] for c in columns}, markers or {})
+
 
-    means = df.agg(*[F.avg(present(c)).alias(c) for c in columns]).first()
-    out = []
-    for c in df.columns:
-        if c in columns:
-            m = means[c]
-            fill = F.lit(None).cast("double") if m is None else F.lit(float(m))
-            out.append(F.coalesce(present(c), fill).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+def median_impute(df: DataFrame, columns: Sequence[str], markers: Mapping[str, float] | None = None,
+                  relative_error: float = 0.0005) -> DataFrame:
+    """Like ``mean_impute``, with the median: a present value whose rank is
+    within ``relative_error`` times their number of the middle. With an even
+    number and no error it is the lower middle value."""
+    known = df.select([present(c, markers or {}).alias(c) for c in columns])
+    medians = known.approxQuantile(list(columns), [0.5], relative_error)
+    return _filled(df, {c: m[0] if m else None for c, m in zip(columns, medians)}, markers or {})
 
 
 def _scaled(df: DataFrame, stage, input_col: str, output: str, keep: Sequence[str]) -> DataFrame:
@@ -140,17 +152,14 @@ def category_slots(df: DataFrame, vector_col: str, max_categories: int):
 def distinct_value_slots(values: DataFrame, slot: str, value: str, max_categories: int) -> DataFrame:
     """Category index per (slot, value) for slots with few distinct values.
 
-    ``values`` holds one row per distinct (slot, value), so each window sees
-    one slot's distinct values only. Numbering is 0.0 first when present,
-    then ascending, as ``VectorIndexer`` numbers categories.
+    ``values`` holds one row per distinct (slot, value). Slots are counted first,
+    so a slot with many values is never gathered in one task. Numbering is 0.0
+    first when present, then ascending, as ``VectorIndexer`` numbers categories.
     """
-    per_slot = Window.partitionBy(slot)
-    return (values
-            .withColumn("__k", F.count(F.lit(1)).over(per_slot))
-            .where(F.col("__k") <= max_categories)
-            .withColumn("category_index", (F.row_number().over(
-                per_slot.orderBy((F.col(value) != 0.0).cast("int"), F.col(value))) - 1).cast("int"))
-            .drop("__k"))
+    few = values.groupBy(slot).agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") <= max_categories)
+    order = Window.partitionBy(slot).orderBy((F.col(value) != 0.0).cast("int"), F.col(value))
+    return (values.join(few.select(slot), slot, "left_semi")
+            .withColumn("category_index", (F.row_number().over(order) - 1).cast("int")))
 
 
 def array_to_ml_vector(col: str) -> Column:
@@ -176,22 +185,3 @@ def slice_vector(df: DataFrame, column: str, output: str, indices: Sequence[int]
     from pyspark.ml.feature import VectorSlicer
     return VectorSlicer(inputCol=column, outputCol=output, indices=list(indices),
                         names=list(names)).transform(df)
-
-
-def median_impute(df: DataFrame, columns: Sequence[str], relative_error: float = 0.0) -> DataFrame:
-    """Replace null and NaN with the column's median of present values.
-
-    With an even count the lower middle value is used, as ``Imputer`` does.
-    The medians come from one ``approxQuantile`` pass (exact at error 0).
-    """
-    present = df.select([F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) for c in columns])
-    medians = present.approxQuantile(list(columns), [0.5], relative_error)
-    out = []
-    for c in df.columns:
-        if c in columns:
-            m = medians[list(columns).index(c)]
-            fill = F.lit(float(m[0])) if m else F.lit(None).cast("double")
-            out.append(F.coalesce(F.when(~F.isnan(F.col(c)), F.col(c)), fill).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -13,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidatorModel, TrainValidationSplitModel
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,6 +69,27 @@ def probability_of(index: int, column: str = "probability") -> Column:
     return vector_to_array(F.col(column))[index]
 
 
+SAVES = "saved_at bigint, name string"
+
+
+def save_version(spark: SparkSession, stage, folder: str) -> str:
+    """Save a model or pipeline in a new folder below ``folder`` and return it.
+
+    Earlier saves stay as they are. A save is recorded once it is complete, so
+    ``newest_version`` never finds half a model.
+    """
+    name = uuid.uuid4().hex
+    stage.write().save(f"{folder}/{name}")
+    spark.createDataFrame([(time.time_ns(), name)], SAVES).coalesce(1).write.mode("append").parquet(f"{folder}/saves")
+    return f"{folder}/{name}"
+
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The folder of the last model or pipeline saved below ``folder``."""
+    saves = spark.read.schema(SAVES).parquet(f"{folder}/saves")
+    return f"{folder}/{saves.agg(F.max_by('name', 'saved_at')).first()[0]}"
+
+
 def find_stage(model, kind: type) -> Transformer:
     """The first stage of the given kind, searching pipelines and the best
     model of tuners recursively, so callers never depend on stage positions."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, StopWordsRemover,
+from pyspark.ml.feature import (CountVectorizerModel, HashingTF, IDF, NGram, RegexTokenizer, StopWordsRemover,
                                 Tokenizer, Word2Vec)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -116,38 +116,32 @@ def build_vocabulary(df: DataFrame, tokens: str, vocab_size: int = 10000, min_df
                       .cast("int").alias("term_index"), "doc_freq", "total_count")
 
 
-def vocabulary_map(terms: Sequence[str]) -> Column:
-    """A literal map term -> index for a collected (bounded) vocabulary."""
-    if not terms:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.lit(list(terms)), F.lit(list(range(len(terms)))))
-
-
-def with_sparse_term_counts(df: DataFrame, tokens: str, vocab: Column,
+def with_sparse_term_counts(df: DataFrame, tokens: str, terms: Sequence[str],
                             indices: str = "indices", values: str = "values") -> DataFrame:
     """Adds vocabulary counts of a token array as sparse ``indices``/``values``.
 
-    Tokens are mapped to indices through the literal vocabulary map, then
-    sorted and run-length encoded; indices come out ascending and tokens
-    outside the vocabulary are ignored.
+    ``terms`` is a collected vocabulary of bounded size, in index order. Indices
+    come out ascending; tokens outside the vocabulary are ignored.
     """
-    mapped = df.withColumn("__idx", F.filter(F.transform(F.col(tokens), lambda t: F.element_at(vocab, t)),
-                                             lambda i: i.isNotNull()))
-    runs = with_run_lengths(mapped, F.col("__idx"), "__runs")
-    return (runs.withColumn(indices, F.transform("__runs", lambda r: r["value"]))
-                .withColumn(values, F.transform("__runs", lambda r: r["count"].cast("double")))
-                .drop("__idx", "__runs"))
+    if not terms:
+        return df.withColumns({indices: F.array().cast("array<int>"), values: F.array().cast("array<double>")})
+    counted = CountVectorizerModel.from_vocabulary(list(terms), inputCol=tokens, outputCol="__counts").transform(df)
+    vector = F.unwrap_udt("__counts")
+    return counted.withColumns({indices: vector["indices"], values: vector["values"]}).drop("__counts")
 
 
 def word2vec(df: DataFrame, tokens: str, size: int = 3, window: int = 5, min_count: int = 0,
-             max_iter: int = 1, seed: int = 1234, output: str = "mean_vector"):
+             max_iter: int = 1, seed: int = 1234, output: str = "mean_vector", partitions: int = 1):
     """Skip-gram word vectors; ``transform`` gives each row the mean of its
     tokens' vectors.
 
-    The trainer reads sentences in partition order, so they are first put in
-    an order given by their content; the same input and seed then give the
-    same vectors however the input is partitioned.
+    Rows are dealt and ordered by content, so with one part the same input and
+    seed give the same vectors however the input is partitioned. More
+    ``partitions`` are trained in as many tasks and averaged after every
+    iteration; MLlib lets tasks of one executor update the same vectors, so
+    these then differ a little from run to run.
     """
-    ordered = df.select(tokens).orderBy(F.xxhash64(F.col(tokens)), F.col(tokens))
-    return Word2Vec(inputCol=tokens, outputCol=output, vectorSize=size, windowSize=window,
-                    minCount=min_count, maxIter=max_iter, seed=seed).fit(ordered)
+    place = F.xxhash64(F.col(tokens))
+    dealt = df.select(tokens).repartition(partitions, place).sortWithinPartitions(place, F.col(tokens))
+    return Word2Vec(inputCol=tokens, outputCol=output, vectorSize=size, windowSize=window, minCount=min_count,
+                    maxIter=max_iter, seed=seed, numPartitions=partitions).fit(dealt)

@@ -93,6 +93,7 @@ def run_kmeans_segmentation(spark: SparkSession, input_dir: str, k: int = 4, see
     table = assigned.select(KEY, F.col("prediction").cast("int").alias("segment"))
     sizes = profile.group_count(table, ["segment"])
     score = metrics.silhouette(assigned, "features", "prediction")
+    vecs.unpersist()
     return JobResult(table, {"segment_sizes": sizes, "training_silhouette": score,
                              "centres": _centre_frame(spark, _centres(model))})
 
@@ -130,6 +131,7 @@ def run_choose_k(spark: SparkSession, input_dir: str, ks=range(3, 11), folds: in
     scores = [sum(fold_scores[i * folds:(i + 1) * folds]) / folds for i in range(len(ks))]
     best = best_index(scores, larger_is_better=True)
     final: KMeansModel = models.kmeans(k=ks[best], seed=seed, max_iter=20).fit(vecs)
+    vecs.unpersist()
     table = spark.createDataFrame([(k, float(s), i == best) for i, (k, s) in enumerate(zip(ks, scores))],
                                   "k int, mean_silhouette double, is_best boolean")
     return JobResult(table, {"best_k": ks[best], "centres": _centre_frame(spark, _centres(final))})
@@ -143,6 +145,7 @@ def card_choose_k(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_bisecting_segmentation(spark: SparkSession, input_dir: str, k: int = 2, seed: int = 1) -> JobResult:
     vecs = load_vectors(spark, input_dir).persist()
     model = models.bisecting_kmeans(k=k, seed=seed).fit(vecs)
+    vecs.unpersist()
     assigned = model.transform(vecs).select(KEY, vector_to_array("features").alias("x"), "prediction")
     centres = _centres(model)
     table = assigned.select(KEY, F.col("prediction").cast("int").alias("segment"))
@@ -168,6 +171,7 @@ def run_scaled_segmentation(spark: SparkSession, input_dir: str, k: int = 4, see
     assigned = model.transform(scaled)
     table = assigned.select(KEY, F.col("prediction").cast("int").alias("segment"))
     score = metrics.silhouette(assigned, "features", "prediction")
+    scaled.unpersist()
     return JobResult(table, {"segment_sizes": profile.group_count(table, ["segment"]),
                              "training_silhouette": score,
                              "centres": _centre_frame(spark, _centres(model))})

@@ -137,7 +137,7 @@ def incident_term_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sparse counts of each description's filtered tokens over the vocabulary."""
     filtered = filtered_tokens(described(spark, input_dir))
     terms = collect_terms(vocabulary(filtered))
-    counted = tx.with_sparse_term_counts(filtered, "filtered", tx.vocabulary_map(terms))
+    counted = tx.with_sparse_term_counts(filtered, "filtered", terms)
     return counted.select("incident_id", "descript", F.lit(len(terms)).cast("int").alias("size"),
                           "indices", "values")
 
@@ -186,7 +186,7 @@ def run_text_classification(spark: SparkSession, input_dir: str, seed: int = 100
     the 70% training part."""
     rows = filtered_tokens(described(spark, input_dir))
     parts = sampling.assign_random_part(rows, [0.7, 0.3], seed)
-    train = parts.where(F.col("part") == "train").drop("part").persist()
+    train = parts.where(F.col("part") == "train").select("category", "filtered").persist()
     test = parts.where(F.col("part") == "test").drop("part")
     terms = collect_terms(vocabulary(train))
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol="filtered", outputCol="features")
@@ -194,12 +194,12 @@ def run_text_classification(spark: SparkSession, input_dir: str, seed: int = 100
                            stringOrderType="frequencyDesc").fit(train)
     lr = LogisticRegression(maxIter=20, regParam=0.3, elasticNetParam=0.0, family="multinomial")
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    model = Pipeline(stages=[counter, lr, decode]).fit(labels.transform(train))
-    scored = model.transform(test).persist()
+    model = Pipeline(stages=[counter, lr, decode]).fit(labels.transform(train.where(F.col("category").isNotNull())))
+    train.unpersist()
+    scored = model.transform(test).select("incident_id", "descript", "category", "predicted",
+                                          models.probability_of(0).alias("probability_0"))
     table = profile.contingency_table(scored, "category", "predicted")
-    top = (scored.select("incident_id", "descript", "category", "predicted",
-                         models.probability_of(0).alias("probability_0"))
-           .orderBy(F.col("probability_0").desc(), F.col("incident_id"), F.col("descript"))
+    top = (scored.orderBy(F.col("probability_0").desc(), F.col("incident_id"), F.col("descript"))
            .limit(10))
     counts = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     return JobResult(table, {"part_counts": counts, "top_label_0": top,

@@ -8,11 +8,13 @@ trained on complete rows only, and held-out rows never reach a fit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString, RFormula, StringIndexer
+from pyspark.ml.feature import IndexToString, RFormula, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from framelearn.operators.tuning import add_fold_column, best_index, grid
 from framelearn.plans.common import JobResult
 from framelearn.session import ensure_checkpoint_dir, job_dir
 from framelearn.sources.delimited import apply_schema
-from framelearn.sources.tables import complete_condition, read_table
+from framelearn.sources.tables import complete_condition, read_table, table_version
 
 TABLE = "tumour_samples"
 MEASUREMENTS = ["ct", "ucs", "ucs2", "ma", "secz", "bn", "bc", "nn", "mit"]
@@ -186,14 +188,18 @@ def _score_columns(scored: DataFrame, keep: list[str]) -> DataFrame:
                          F.col("prediction").cast("double").alias("prediction"))
 
 
-# Folders of models saved in this session, by (session, input folder, kind), so
-# the scoring and report jobs read back what an earlier job saved instead of
-# refitting it.
-_SAVED: dict[tuple[int, str, str], str] = {}
+# Folders of models saved by this application, so the scoring and report jobs
+# read back what an earlier job saved instead of refitting it. Once the input
+# table changes, its models are no longer found.
+_SAVED: dict[tuple[str, str, int, str], str] = {}
+
+
+def _saved_key(spark: SparkSession, input_dir: str, kind: str) -> tuple[str, str, int, str]:
+    return spark.sparkContext.applicationId, input_dir, table_version(spark, input_dir, TABLE), kind
 
 
 def saved_model_dir(spark: SparkSession, input_dir: str, kind: str) -> str | None:
-    return _SAVED.get((id(spark), input_dir, kind))
+    return _SAVED.get(_saved_key(spark, input_dir, kind))
 
 
 def checkpointed_parts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -208,17 +214,18 @@ def checkpointed_parts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_model_train_save(spark: SparkSession, input_dir: str,
                          model_dir: str | None = None, pipeline_dir: str | None = None) -> JobResult:
+    """Saves below the given folders, each time anew; the reports name the
+    folders of this save."""
     parts = checkpointed_parts(spark, input_dir)
     train = parts.where(F.col("part") == "train").drop("part")
     test = parts.where(F.col("part") == "test").drop("part")
     pipeline = logistic_pipeline()
     model = pipeline.fit(train)
     base = job_dir(spark, "tumour", fresh=True) if model_dir is None or pipeline_dir is None else None
-    model_dir = model_dir or f"{base}/pipeline_model"
-    pipeline_dir = pipeline_dir or f"{base}/pipeline_definition"
-    model.write().save(model_dir)
-    pipeline.write().save(pipeline_dir)
-    _SAVED[(id(spark), input_dir, "pipeline_model")] = model_dir
+    model_dir = models.save_version(spark, model, model_dir or f"{base}/pipeline_model")
+    pipeline_dir = models.save_version(spark, pipeline, pipeline_dir or f"{base}/pipeline_definition")
+    _SAVED[_saved_key(spark, input_dir, "pipeline_model")] = model_dir
+    _SAVED[_saved_key(spark, input_dir, "pipeline_definition")] = pipeline_dir
     scored = _score_columns(model.transform(test), ["scn", "class", "label"])
     return JobResult(scored, {"model_dir": model_dir, "pipeline_dir": pipeline_dir})
 
@@ -239,7 +246,7 @@ def batch_score(model_dir: str, rows: DataFrame) -> DataFrame:
 
 def run_batch_scoring(spark: SparkSession, input_dir: str, model_dir: str | None = None,
                       fraction: float = 0.2, seed: int = SEED) -> JobResult:
-    model_dir = model_dir or saved_model_dir(spark, input_dir, "pipeline_model")
+    model_dir = models.newest_version(spark, model_dir) if model_dir else saved_model_dir(spark, input_dir, "pipeline_model")
     if model_dir is None:
         model_dir = run_model_train_save(spark, input_dir).reports["model_dir"]
     complete = load_complete(spark, input_dir)
@@ -252,6 +259,41 @@ def tumour_batch_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_batch_scoring(spark, input_dir).table
 
 
+def run_out_of_fold_scores(spark: SparkSession, input_dir: str, pipeline_dir: str | None = None,
+                           folds: int = 3) -> JobResult:
+    """Fit the saved pipeline definition once per fold, on the other folds.
+
+    All readings of a sample code share a fold, so no model scores a sample it
+    was fitted on. The probability is that of class 4, whatever its index in
+    a fold's model; it is 0 when the other folds have no such reading.
+    """
+    pipeline_dir = (models.newest_version(spark, pipeline_dir) if pipeline_dir
+                    else saved_model_dir(spark, input_dir, "pipeline_definition"))
+    if pipeline_dir is None:
+        pipeline_dir = run_model_train_save(spark, input_dir).reports["pipeline_dir"]
+    definition = Pipeline.load(pipeline_dir)
+    ensure_checkpoint_dir(spark)
+    rows = add_fold_column(load_complete(spark, input_dir), folds, SEED, key=["scn"]).checkpoint(eager=True)
+    scored = []
+    for fold in range(folds):
+        model = definition.fit(rows.where(F.col("fold") != fold))
+        labels = models.find_stage(model, StringIndexerModel).labels
+        malignant = models.probability_of(labels.index("4")) if "4" in labels else F.lit(0.0)
+        # Without a class column the label indexer skips itself, so a class
+        # that the other folds lack does no harm.
+        unseen = rows.where(F.col("fold") == fold).withColumnRenamed("class", "actual")
+        scored.append(model.transform(unseen).select(
+            "scn", *MEASUREMENTS, F.col("actual").alias("class"), "fold", malignant.alias("probability_1")))
+    table = reduce(DataFrame.unionByName, scored).withColumn(
+        "prediction", F.when(F.col("probability_1") > 0.5, 1.0).otherwise(0.0))
+    return JobResult(table, {"pipeline_dir": pipeline_dir})
+
+
+def tumour_out_of_fold_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A score for every complete reading from a model that never saw its sample."""
+    return run_out_of_fold_scores(spark, input_dir).table
+
+
 def run_cv_tuning(spark: SparkSession, input_dir: str, model_dir: str | None = None,
                   parallelism: int = 2, settings: dict | None = None) -> JobResult:
     """Feature stages are fitted once on the training part; the cross-validator
@@ -272,10 +314,10 @@ def run_cv_tuning(spark: SparkSession, input_dir: str, model_dir: str | None = N
     tuned = models.find_stage(model, CrossValidatorModel)
     scores = [float(m) for m in tuned.avgMetrics]
     best = best_index(scores, larger_is_better=True)
-    model_dir = model_dir or f"{job_dir(spark, 'tumour', fresh=True)}/tuned_model"
-    model.write().save(model_dir)
+    model_dir = models.save_version(
+        spark, model, model_dir or f"{job_dir(spark, 'tumour', fresh=True)}/tuned_model")
     if settings is None:
-        _SAVED[(id(spark), input_dir, "tuned_model")] = model_dir
+        _SAVED[_saved_key(spark, input_dir, "tuned_model")] = model_dir
     rows = [(int(m[lr.maxIter]), float(m[lr.regParam]), float(m[lr.elasticNetParam]),
              scores[i], i == best) for i, m in enumerate(maps)]
     schema = ("max_iter int, reg_param double, elastic_net double, "
@@ -302,7 +344,7 @@ def tuned_model_report(model_dir: str, spark: SparkSession) -> DataFrame:
 
 def run_tuned_model_report(spark: SparkSession, input_dir: str,
                            model_dir: str | None = None) -> JobResult:
-    model_dir = model_dir or saved_model_dir(spark, input_dir, "tuned_model")
+    model_dir = models.newest_version(spark, model_dir) if model_dir else saved_model_dir(spark, input_dir, "tuned_model")
     if model_dir is None:
         model_dir = run_cv_tuning(spark, input_dir).reports["model_dir"]
     return JobResult(tuned_model_report(model_dir, spark), {"model_dir": model_dir})

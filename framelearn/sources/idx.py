@@ -30,6 +30,7 @@ LABEL_SUFFIX = "-labels-idx1-ubyte.gz"
 IMAGE_MAGIC = 2051
 LABEL_MAGIC = 2049
 BATCH_ROWS = 4096
+BATCH_PIXELS = 1 << 22
 READ_CHUNK = 1 << 20
 
 IMAGE_SCHEMA = T.StructType([
@@ -131,10 +132,10 @@ def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=[f.name for f in AUDIT_SCHEMA.fields])
 
 
-def _spread(files: DataFrame) -> DataFrame:
+def _spread(files: DataFrame, key: str = "path") -> DataFrame:
     """One file per task where possible: files are decoded independently."""
     n = files.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return files.repartition(int(n), "path")
+    return files.repartition(int(n), key)
 
 
 def audit(files: DataFrame) -> DataFrame:
@@ -160,24 +161,43 @@ def pairing(audited: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- decoding
 
+def _images(content: bytes) -> Iterator[tuple[int, np.ndarray, int, int]]:
+    """(first ordinal, pixels, rows, columns) of the images of a valid file, as
+    many at a time as fit into ``BATCH_PIXELS``; at least one."""
+    count, usable, _ = check_file(content, "images")
+    if not usable:
+        return
+    _, _, (n_rows, n_cols), stream = _header(content, "images")
+    size = n_rows * n_cols
+    step = max(1, min(BATCH_ROWS, BATCH_PIXELS // max(1, size)))
+    for start in range(0, count, step):
+        n = min(step, count - start)
+        raw = np.frombuffer(stream.read(n * size), dtype=np.uint8).astype(np.int32)
+        yield start, raw.reshape(n, size), n_rows, n_cols
+
+
 def _decode_images(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in IMAGE_SCHEMA.fields]
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            content = bytes(content)
-            count, usable, _ = check_file(content, "images")
-            if not usable:
+            for start, pixels, n_rows, n_cols in _images(bytes(content)):
+                yield pd.DataFrame({
+                    "dataset": path[: -len(IMAGE_SUFFIX)],
+                    "ordinal": np.arange(start, start + len(pixels), dtype=np.int32),
+                    "n_rows": np.int32(n_rows), "n_cols": np.int32(n_cols), "pixels": list(pixels)})
+
+
+def _decode_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for dataset, images, labels in zip(pdf["dataset"], pdf["images"], pdf["labels"]):
+            labels = bytes(labels)
+            if not check_file(labels, "labels")[1]:
                 continue
-            _, _, (n_rows, n_cols), stream = _header(content, "images")
-            size = n_rows * n_cols
-            dataset = path[: -len(IMAGE_SUFFIX)]
-            for start in range(0, count, BATCH_ROWS):
-                n = min(BATCH_ROWS, count - start)
-                raw = np.frombuffer(stream.read(n * size), dtype=np.uint8).astype(np.int32)
-                pixels = list(raw.reshape(n, size)) if size else [np.zeros(0, np.int32)] * n
+            stream = _header(labels, "labels")[3]
+            for start, pixels, _, _ in _images(bytes(images)):
                 yield pd.DataFrame({
-                    cols[0]: dataset, cols[1]: np.arange(start, start + n, dtype=np.int32),
-                    cols[2]: np.int32(n_rows), cols[3]: np.int32(n_cols), cols[4]: pixels})
+                    "dataset": dataset, "ordinal": np.arange(start, start + len(pixels), dtype=np.int32),
+                    "label": np.frombuffer(stream.read(len(pixels)), dtype=np.uint8).astype(np.int32),
+                    "pixels": list(pixels)})
 
 
 def _decode_labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,6 +229,18 @@ def decode_labels(files: DataFrame) -> DataFrame:
     return _spread(chosen).mapInPandas(_decode_labels, LABEL_SCHEMA)
 
 
+def decode_pairs(files: DataFrame, datasets: DataFrame) -> DataFrame:
+    """``dataset, ordinal, label, pixels`` of every image of the given pairable
+    ``datasets``. Compressed files are brought together, not their images."""
+    def contents(suffix: str, name: str) -> DataFrame:
+        return (files.where(F.col("path").endswith(suffix))
+                .select(dataset_of(F.col("path")).alias("dataset"), F.col("content").alias(name)))
+
+    images = _spread(contents(IMAGE_SUFFIX, "images").join(datasets, "dataset", "left_semi"), "dataset")
+    return (images.join(contents(LABEL_SUFFIX, "labels"), "dataset")
+            .mapInPandas(_decode_pairs, "dataset string, ordinal int, label int, pixels array<int>"))
+
+
 def scaled_pixels(pixels: Column, divisor: float = 255.0) -> Column:
     """Pixels as doubles in [0, 1], row-major order kept."""
     return F.transform(pixels, lambda p: p.cast("double") / F.lit(divisor))

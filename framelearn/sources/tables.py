@@ -16,6 +16,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> int:
+    """A number that changes when the files of a table do: their names, sizes
+    and times of change. No column of the table is read."""
+    files = read_table(spark, folder, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    each = F.xxhash64("file_path", "file_size", "file_modification_time") % (1 << 31)
+    return files.agg(F.coalesce(F.sum(each), F.lit(0))).first()[0]
+
+
 def register(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` a named session table usable from ``spark.sql``."""
     df.createOrReplaceTempView(name)

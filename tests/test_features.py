@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import statistics
 
 import pytest
 from pyspark.ml.feature import PolynomialExpansion
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from framelearn.operators import features as feat
 
-ROWS = [[1.0, 0.5, -1.0], [2.0, 1.0, 1.0], [4.0, 10.0, 2.0]]
+ROWS = [[3.0, -6.0, 0.0], [-5.0, 2.0, 8.0], [7.0, 0.0, -4.0], [3.0, 1.0, 5.0]]
 
 
 def _vectors(spark, rows=ROWS):
@@ -31,24 +31,24 @@ def test_normalize_l1_and_linf(spark):
           .select(vector_to_array("n")).collect()]
     linf = [r[0] for r in feat.normalize(v, "features", "n", float("inf")).orderBy("id")
             .select(vector_to_array("n")).collect()]
-    for got, want in zip(l1, [[0.4, 0.2, -0.4], [0.5, 0.25, 0.25], [0.25, 0.625, 0.125]]):
-        _close(got, want)
-    for got, want in zip(linf, [[1, 0.5, -1], [1, 0.5, 0.5], [0.4, 1, 0.2]]):
-        _close(got, want)
+    for got, row in zip(l1, ROWS):
+        _close(got, [x / sum(map(abs, row)) for x in row])
+    for got, row in zip(linf, ROWS):
+        _close(got, [x / max(map(abs, row)) for x in row])
 
 
 def test_scalers(spark):
     v = _vectors(spark)
     std = [r["s"] for r in feat.standard_scale(v, "features", "s", ["id"]).orderBy("id").collect()]
-    sds = [math.sqrt(7 / 3), math.sqrt(343 / 12), math.sqrt(7 / 3)]
+    slots = list(zip(*ROWS))
     for got, row in zip(std, ROWS):
-        _close(got, [x / s for x, s in zip(row, sds)])
+        _close(got, [x / statistics.stdev(slot) for x, slot in zip(row, slots)])
     mm = [r["s"] for r in feat.min_max_scale(v, "features", "s", ["id"]).orderBy("id").collect()]
-    for got, want in zip(mm, [[0, 0, 0], [1 / 3, 1 / 19, 2 / 3], [1, 1, 1]]):
-        _close(got, want)
+    for got, row in zip(mm, ROWS):
+        _close(got, [(x - min(slot)) / (max(slot) - min(slot)) for x, slot in zip(row, slots)])
     ma = [r["s"] for r in feat.max_abs_scale(v, "features", "s", ["id"]).orderBy("id").collect()]
-    for got, want in zip(ma, [[0.25, 0.05, -0.5], [0.5, 0.1, 0.5], [1, 1, 1]]):
-        _close(got, want)
+    for got, row in zip(ma, ROWS):
+        _close(got, [x / max(map(abs, slot)) for x, slot in zip(row, slots)])
 
 
 def test_constant_slots(spark):
@@ -59,34 +59,38 @@ def test_constant_slots(spark):
 
 
 def test_polynomial_order(spark):
-    v = _vectors(spark, [[2.0, 1.0], [0.0, 0.0], [3.0, -1.0]])
+    pairs = [[5.0, -2.0], [0.5, 4.0]]
+    v = _vectors(spark, pairs)
     out = PolynomialExpansion(degree=3, inputCol="features", outputCol="p").transform(v)
     got = [r[0] for r in out.orderBy("id").select(vector_to_array("p")).collect()]
-    assert got == [[2, 4, 8, 1, 2, 4, 1, 2, 1], [0.0] * 9, [3, 9, 27, -1, -3, -9, 1, 3, -1]]
+    assert got == [[x, x**2, x**3, y, x * y, x**2 * y, y**2, x * y**2, y**3] for x, y in pairs]
 
 
 def test_fixed_buckets(spark):
-    df = spark.createDataFrame([(x,) for x in [-999.9, -0.5, -0.3, 0.0, 0.2, 999.9, None]], "x double")
-    got = [r[0] for r in df.select(feat.bucketize(F.col("x"), [float("-inf"), -0.5, 0, 0.5, float("inf")]))
-           .collect()]
-    assert got == [0.0, 1.0, 1.0, 2.0, 2.0, 3.0, None]
+    df = spark.createDataFrame([(x,) for x in [-3.0, 10.0, 19.5, 20.0, None]], "x double")
+    got = [r[0] for r in df.select(feat.bucketize(F.col("x"), [float("-inf"), 10, 20, float("inf")])).collect()]
+    assert got == [0.0, 1.0, 1.0, 2.0, None]
 
 
 def test_quantile_cuts(spark):
-    df = spark.createDataFrame([(x,) for x in [18.0, 19.0, 8.0, 5.0, 2.2]], "hour double")
-    cuts = feat.quantile_cuts(df, "hour", 4, 0.0)
-    assert cuts == [5.0, 8.0, 18.0]
-    got = [r[0] for r in df.select(feat.bucket_by_cuts(F.col("hour"), cuts)).collect()]
-    assert got == [3.0, 3.0, 2.0, 1.0, 0.0]
+    df = spark.createDataFrame([(float(x),) for x in [6, 1, 8, 3, 2, 7, 5, 4]], "x double")
+    cuts = feat.quantile_cuts(df, "x", 4, 0.0)
+    assert cuts == [2.0, 4.0, 6.0]
+    got = {r[0]: r[1] for r in df.select("x", feat.bucket_by_cuts(F.col("x"), cuts)).collect()}
+    assert got == {1: 0, 2: 1, 3: 1, 4: 2, 5: 2, 6: 3, 7: 3, 8: 3}
 
 
-def test_mean_impute(spark):
+def test_impute(spark):
     nan = float("nan")
-    df = spark.createDataFrame([(1.0, nan, None), (2.0, nan, None), (nan, 3.0, None),
-                                (4.0, 4.0, None), (5.0, 5.0, None)], "a double, b double, c double")
-    out = feat.mean_impute(df, ["a", "b", "c"]).collect()
-    assert [r["a"] for r in out] == [1.0, 2.0, 3.0, 4.0, 5.0]
-    assert [r["b"] for r in out] == [4.0, 4.0, 3.0, 4.0, 5.0]
+    df = spark.createDataFrame([(12.0, -1.0, None), (None, 4.0, None), (nan, 6.0, None), (20.0, 9.0, None),
+                                (13.0, 7.0, nan)], "a double, b double, c double")
+    out = feat.mean_impute(df, ["a", "b", "c"], markers={"b": -1.0}).collect()
+    assert [r["a"] for r in out] == [12.0, 15.0, 15.0, 20.0, 13.0]
+    assert [r["b"] for r in out] == [6.5, 4.0, 6.0, 9.0, 7.0]
+    assert [r["c"] for r in out] == [None] * 5
+    out = feat.median_impute(df, ["a", "b", "c"], markers={"b": -1.0}).collect()
+    assert [r["a"] for r in out] == [12.0, 13.0, 13.0, 20.0, 13.0]
+    assert [r["b"] for r in out] == [6.0, 4.0, 6.0, 9.0, 7.0]
     assert [r["c"] for r in out] == [None] * 5
 
 
@@ -98,20 +102,12 @@ def test_one_hot_drop_last(spark):
 
 def test_vector_size_and_slice(spark):
     from pyspark.ml.linalg import Vectors
-    df = spark.createDataFrame([(Vectors.dense([0.0, 10.0, 0.5]),), (Vectors.dense([0.0, 10.0]),),
-                                (Vectors.sparse(3, [0], [-2.0]),)], ["v"])
+    df = spark.createDataFrame([(Vectors.dense([7.0, 8.0, 9.0]),), (Vectors.dense([7.0, 8.0]),),
+                                (Vectors.sparse(3, [1], [4.0]),)], ["v"])
     kept = feat.require_vector_size(df, "v", 3)
     assert kept.count() == 2
-    sliced = feat.slice_vector(kept, "v", "s", indices=[0, 2])
-    assert [list(r["s"]) for r in sliced.collect()] == [[0.0, 0.5], [-2.0, 0.0]]
-
-
-def test_median_impute_lower_middle(spark):
-    nan = float("nan")
-    df = spark.createDataFrame([(1.0, nan), (2.0, nan), (nan, 3.0), (4.0, 4.0), (5.0, 5.0)], "a double, b double")
-    out = feat.median_impute(df, ["a", "b"]).collect()
-    assert [r["a"] for r in out] == [1.0, 2.0, 2.0, 4.0, 5.0]
-    assert [r["b"] for r in out] == [4.0, 4.0, 3.0, 4.0, 5.0]
+    sliced = feat.slice_vector(kept, "v", "s", indices=[2, 0])
+    assert [list(r["s"]) for r in sliced.collect()] == [[9.0, 7.0], [0.0, 0.0]]
 
 
 def test_profile_helpers(spark):

@@ -97,7 +97,7 @@ def test_pca_matches_numpy(spark, sf01):
 
 
 def test_recommendations_equal_brute_force(spark, sf001):
-    model, _, _ = ratings.fit_als(spark, sf001)
+    model, _ = ratings.fit_als(spark, sf001)
     users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
     items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
     item_ids = sorted(items)
@@ -120,14 +120,14 @@ def test_recommendations_equal_brute_force(spark, sf001):
 
 def test_als_drops_cold_start(spark, sf001):
     scored = ratings.rating_als_evaluation(spark, sf001)
-    model, test, _ = ratings.fit_als(spark, sf001)
+    model, test = ratings.fit_als(spark, sf001)
     known = test.join(model.userFactors.select(F.col("id").alias("user_id")), "user_id", "left_semi") \
                 .join(model.itemFactors.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
     assert scored.count() == known.count()
 
 
 def test_recommendation_quality_brute_force(spark, sf001):
-    model, test, _ = ratings.fit_als(spark, sf001)
+    model, test = ratings.fit_als(spark, sf001)
     recs = ratings.rating_recommend_all_users(spark, sf001).collect()
     liked = {(r["user_id"], r["movie_id"]) for r in test.where("rating >= 4").collect()}
     top = {}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from framelearn.operators import text as tx
 from framelearn.plans import incidents
 
-SENTENCES = ["Hi I heard about Spark", "I wish Java could use case classes",
-             "Logistic,regression,models,are,neat"]
+# Made-up descriptions: single spaces, a double space, commas only.
+SENTENCES = ["Theft from parked car", "LOST  wallet at station", "assault,battery,arrest"]
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -47,8 +47,8 @@ def test_token_counts(spark):
     df = spark.createDataFrame([(s,) for s in SENTENCES], "sentence string")
     ws = tx.whitespace_tokens(df, "sentence", "t").select(F.size("t")).collect()
     rx = tx.regex_tokens(df, "sentence", "t").select(F.size("t")).collect()
-    assert [r[0] for r in ws] == [5, 7, 1]
-    assert [r[0] for r in rx] == [5, 7, 5]
+    assert [r[0] for r in ws] == [4, 5, 1]
+    assert [r[0] for r in rx] == [4, 4, 3]
 
 
 def test_whitespace_edge_cases(spark):
@@ -64,19 +64,17 @@ def test_regex_ascii_rule(spark):
 
 
 def test_stop_words_replace_default_list(spark):
-    df = spark.createDataFrame([(["나는", "학교에", "간다"],), (["너는", "어디에", "가니?"],)], "w array<string>")
-    out = tx.remove_stop_words(df, "w", "f", ["나는", "너는"]).select("f").collect()
-    assert [r[0] for r in out] == [["학교에", "간다"], ["어디에", "가니?"]]
+    df = spark.createDataFrame([(["밤에", "차량", "도난"],), (["지갑", "낮에", "분실"],)], "w array<string>")
+    out = tx.remove_stop_words(df, "w", "f", ["밤에", "낮에"]).select("f").collect()
+    assert [r[0] for r in out] == [["차량", "도난"], ["지갑", "분실"]]
     keep = spark.createDataFrame([(["The", "a", "RT", "x"],)], "w array<string>")
     assert tx.remove_stop_words(keep, "w", "f", incidents.STOP_WORDS).first()["f"] == ["a", "x"]
 
 
 def test_trigrams(spark):
-    df = spark.createDataFrame([(s.split(" "),) for s in SENTENCES[:2]] + [([],), (["a", "b"],)],
-                               "w array<string>")
+    df = spark.createDataFrame([(["w", "x", "y", "z"],), ([],), (["a", "b"],)], "w array<string>")
     out = [r[0] for r in tx.ngrams(df, "w", "g", 3).select("g").collect()]
-    assert [len(g) for g in out] == [3, 5, 0, 0]
-    assert out[0][0] == "Hi I heard"
+    assert out == [["w x y", "x y z"], [], []]
 
 
 def test_hashed_buckets_match_murmur3(spark, sf01):
@@ -106,24 +104,25 @@ def test_vocabulary_and_term_counts(spark):
     vocab = tx.build_vocabulary(df, "filtered", 10, 5).collect()
     assert [(r["term"], r["term_index"], r["doc_freq"], r["total_count"]) for r in vocab] == [
         ("z", 0, 5, 6), ("x", 1, 5, 5)]
-    counted = tx.with_sparse_term_counts(df, "filtered", tx.vocabulary_map(["z", "x"])).collect()
+    counted = tx.with_sparse_term_counts(df, "filtered", ["z", "x"]).collect()
     assert [(r["indices"], r["values"]) for r in counted][0] == ([0, 1], [2.0, 1.0])
     assert [(r["indices"], r["values"]) for r in counted][-1] == ([], [])
+    none = tx.with_sparse_term_counts(df, "filtered", []).first()
+    assert (none["indices"], none["values"]) == ([], [])
 
 
 def test_word_vectors_repeatable_and_means(spark):
     import numpy as np
     # Made-up sentences, case kept and split at white space.
-    sentences = ["Hi I heard about Spark", "I wish Java could use case classes",
-                 "Logistic regression models are neat"]
+    sentences = ["bike stolen near the station", "Car window broken near park", "wallet lost in the park", "bike lost"]
     df = spark.createDataFrame([(s.split(" "),) for s in sentences], "words array<string>")
     first = tx.word2vec(df, "words", size=3, seed=42)
-    again = tx.word2vec(df.repartition(1), "words", size=3, seed=42)
+    again = tx.word2vec(df.repartition(3), "words", size=3, seed=42)
     vec = {r["word"]: np.array(r["vector"]) for r in first.getVectors().collect()}
-    assert len(vec) == 16
+    assert set(vec) == {w for s in sentences for w in s.split()}
     assert all(np.allclose(vec[r["word"]], r["vector"]) for r in again.getVectors().collect())
     for row in first.transform(df).select("words", tx.as_array("mean_vector").alias("m")).collect():
         want = sum(vec[w] for w in row["words"]) / len(row["words"])
         assert np.allclose(row["m"], want)
-    synonyms = [w for w, _ in first.findSynonymsArray("Java", 2)]
-    assert len(synonyms) == 2 and "Java" not in synonyms
+    synonyms = [w for w, _ in first.findSynonymsArray("bike", 2)]
+    assert len(synonyms) == 2 and "bike" not in synonyms
