@@ -4,8 +4,8 @@ A host's pages come from a few templates. Their tag streams are aligned one
 after another: where two differ, the part that only one has becomes optional,
 and neighbours of one form become a repeated group. What results is a regular
 expression without alternatives, kept as a tree, whose text slots know how much
-text and how much link text all pages put there. From these the slots of the
-main text are chosen once per host, and every page is read through them.
+text and how much link text all pages put there. From these the slots that can
+hold main text are chosen once per host, and every page is read through them.
 """
 
 from __future__ import annotations
@@ -107,10 +107,10 @@ def align(one: list, other: list) -> list:
     return [one[0], one[1] or other[1], one[2] or other[2], one[3] + other[3], one[4] + other[4], parts]
 
 
-def main_slots(wrapper: list) -> list[str]:
+def main_slots(wrapper: list) -> tuple[list[str], list[str]]:
     """Slots of ``wrapper`` that hold main text: those inside an article or main
-    element or, without one, those with more text than links. Menus, notices and
-    the like never count."""
+    element and, for pages with no text in such an element, the others with more
+    text than links. Menus, notices and the like never count."""
     found: list[tuple[str, bool, bool]] = []
 
     def walk(part: list, path: tuple[str, ...], inside: bool) -> None:
@@ -124,12 +124,11 @@ def main_slots(wrapper: list) -> list[str]:
             walk(inner, (*path, inner[0]), inside)
 
     walk(wrapper, (), False)
-    marked = any(inside for _, inside, _ in found)
-    return sorted({slot for slot, inside, text in found if (inside if marked else text)})
+    return sorted({slot for slot, inside, _ in found if inside}), sorted({slot for slot, inside, text in found if text and not inside})
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """``host, slots``: the main text slots of each host's wrapper.
+    """``host, marked, plain``: the two lists of main text slots of each host's wrapper.
 
     ``pages`` has ``host`` and ``html``. Each task aligns the pages it reads, so
     a host of any size spreads over all tasks; their results are then aligned in
@@ -153,25 +152,31 @@ def wrappers(pages: DataFrame) -> DataFrame:
     partial = (pages.mapInArrow(infer, "host string, part bigint, wrapper string")
                .groupBy("host", F.floor(F.col("part") / MERGED).alias("few"))
                .applyInArrow(lambda t: pa.table({"host": t.column("host")[:1], "wrapper": [json.dumps(merged(t))]}), "host string, wrapper string"))
-    return partial.groupBy("host").applyInArrow(
-        lambda t: pa.table({"host": t.column("host")[:1], "slots": pa.array([main_slots(merged(t))], pa.list_(pa.string()))}), "host string, slots array<string>")
+
+    def chosen(table: pa.Table) -> pa.Table:
+        marked, plain = (pa.array([slots], pa.list_(pa.string())) for slots in main_slots(merged(table)))
+        return pa.table({"host": table.column("host")[:1], "marked": marked, "plain": plain})
+
+    return partial.groupBy("host").applyInArrow(chosen, "host string, marked array<string>, plain array<string>")
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
     """One row per page: key, URL and the main text, its blocks joined by line breaks.
 
-    Null and empty pages have an empty text. Pages without a host are read as
-    pages of one. Repeated rows have the same text.
+    A page with text in an article or main element is read there, any other page
+    of the same host through the slots with more text than links. Null and empty
+    pages have an empty text. Pages without a host are read as pages of one.
+    Repeated rows have the same text.
     """
     body = pages.select(key, url, host_of(F.col(url)).alias("host"), F.coalesce(html, F.lit("")).alias("html"))
     slots = stored(wrappers(body.select("host", "html")), "wrappers")
 
     def read(batch: pa.RecordBatch) -> pa.Array:
-        known: dict[tuple[str, ...], set[str]] = {}
         found = []
-        for page, names in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
-            main = known.setdefault(tuple(names or ()), set(names or ()))
-            found.append("\n".join(body for path, body, _ in blocks(page) if "/".join(path) in main))
+        for page, *lists in zip(*(batch.column(c).to_pylist() for c in ("html", "marked", "plain"))):
+            placed = [("/".join(path), body) for path, body, _ in blocks(page)]
+            texts = ([body for slot, body in placed if slot in slots] for slots in (set(names or ()) for names in lists))
+            found.append("\n".join(next(filter(None, texts), [])))
         return pa.array(found, pa.string())
 
     return add_column(body.join(lookup(slots), "host", "left"), text, "string", read).select(key, url, text)
