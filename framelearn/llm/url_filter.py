@@ -98,9 +98,10 @@ def judge(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: st
 
     Pages that a rule allows or blocks train the two models. Half of them, by
     hash, train; the other half sets the limit: it lies below all but the share
-    ``spare`` of accepted URLs and below half of the rejected ones. Pages without
-    a rule are blocked below the limit. Without accepted or rejected URLs to learn from, all of them are
-    allowed. A null URL or one without ``://`` has an empty host and path, no
+    ``spare`` of accepted URLs. Where all but that share of the rejected ones end
+    lower still, it lies midway, so that URLs unlike both go to the nearer side.
+    Pages without a rule are blocked below the limit. Without accepted or
+    rejected URLs to learn from, all of them are allowed. A null URL or one without ``://`` has an empty host and path, no
     rule, and is scored like any other text (null as empty, which is allowed).
     Repeated rows are judged alike.
     """
@@ -121,8 +122,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: st
     def quantile(verdict: str, share: float) -> Column:
         return F.percentile_approx(F.when(F.col("_ruled") == verdict, F.col("score")), F.lit(share), F.lit(10_000))
 
-    accepted, rejected = scored.where(~known).agg(quantile("allow", spare), quantile("block", 0.5)).first()
-    low = F.lit(False) if accepted is None or rejected is None else F.col("score") < min(accepted, rejected)
+    accepted, rejected = scored.where(~known).agg(quantile("allow", spare), quantile("block", 1 - spare)).first()
+    low = F.lit(False) if accepted is None or rejected is None else F.col("score") < min(accepted, (accepted + rejected) / 2)
     return (judged.join(scored.select("_text", "score"), "_text", "left")
             .select(key, "host", "path", "rule",
                     F.coalesce("_ruled", F.when(low, "block").otherwise("allow")).alias("verdict"), "score"))
