@@ -23,11 +23,12 @@ SYMBOLS = "#*$%&|<>"
 # Statistics and the least standard deviation that each is given. Most are 0 in
 # clean text, where any trace would otherwise lie infinitely far out; a line or
 # phrase said twice is ordinary, a text strewn with symbols is not.
-STATISTICS = {"word_length": 0.05, "symbols": 0.025, "duplicate_lines": 0.15, "repeated_words": 0.15}
+STATISTICS = {"word_length": 0.05, "symbols": 0.038, "duplicate_lines": 0.145, "repeated_words": 0.145}
 CORE = 0.75  # share of a group's documents that the estimates rest on
+CORE_SCALE = 1.486  # variance of four normal variables over that of their core
 STEPS = 4  # concentration steps; each lowers the determinant
 MIN_GROUP = 100  # smaller groups are judged by the estimates of all documents
-CUTOFF = 10.0  # distance beyond which a document is rejected
+CUTOFF = 43.07 ** 0.5  # distance beyond which a document is rejected: chi-squared, 4 degrees of freedom, 1 in 10^8
 
 
 def _let(value: Column, use) -> Column:
@@ -106,7 +107,7 @@ def _moments(rows: DataFrame) -> DataFrame:
     pairs = [(a, b) for a, b in combinations_with_replacement(STATISTICS, 2)]
     return rows.groupBy("_group").agg(
         *[F.avg(a).alias(f"mean_{a}") for a in STATISTICS],
-        *[(F.covar_pop(a, b) + (STATISTICS[a] ** 2 if a == b else 0.0)).alias(f"cov_{a}_{b}") for a, b in pairs])
+        *[(CORE_SCALE * F.covar_pop(a, b) + (STATISTICS[a] ** 2 if a == b else 0.0)).alias(f"cov_{a}_{b}") for a, b in pairs])
 
 
 def core_estimates(rows: DataFrame) -> DataFrame:
