@@ -4,7 +4,9 @@ and other strings that look randomly generated.
 A run of letters and digits is tested for randomness in the encoding that it
 seems to use: whether it uses the encoding's alphabet evenly, whether symbols of
 the lower and upper half alternate as often as by chance, and whether
-neighbours are correlated. Ordinary names, paths and words fail at least one.
+neighbours are correlated. Runs without a digit are also tested for the letter
+pairs of written language, since long words use the alphabet too evenly to fail
+otherwise. Ordinary names, paths and words fail at least one.
 Among the many runs of a corpus some secrets would fail by chance, the more the
 longer the list; the limit of each encoding and length class is therefore set so
 that no more than a stated share of the runs called "not random" are secrets.
@@ -40,6 +42,13 @@ HEX = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 ALPHANUMERIC = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
+LOWER = "abcdefghijklmnopqrstuvwxyz"
+LETTERS = LOWER.upper() + LOWER
+
+# The commonest pairs of letters in English, German, French and Spanish words.
+PAIRS = tuple("""ac ad ai al an ar as at au be ca ce ch ci co da de di do ea ec ed ei el em en er es et eu ge ha he hi ho ht ic id
+    ie il in io is it la le li ll ma me nd ne ng ni no ns nt oi on or os ou pa qu ra re ri ro rs sc se si so ss st su ta te th
+    ti to tr ue un ur us ut ve""".split())
 LENGTH_CLASSES = (32, 64, 128)  # upper ends; longer runs form the last class
 FALSE_DISCOVERIES = 0.05
 BINS_PER_DECADE = 10
@@ -87,8 +96,10 @@ def _tail(z: Column) -> Column:
 
 def encoding(run: Column) -> Column:
     """Symbols of the narrowest encoding that ``run`` fits, or null if it has no
-    digit or no letter."""
-    return (F.when(~run.rlike("[0-9]") | ~run.rlike("[A-Za-z]"), F.lit(None))
+    letter. Runs without a digit have encodings of their own."""
+    undigited = (F.when(run.rlike("^[a-z]+=*$"), LOWER).when(run.rlike("^[A-Z]+=*$"), LOWER.upper())
+                 .when(run.rlike("^[A-Za-z]+=*$"), LETTERS).otherwise(LETTERS + "+/-_"))
+    return (F.when(~run.rlike("[A-Za-z]"), F.lit(None)).when(~run.rlike("[0-9]"), undigited)
             .when(run.rlike("^[0-9a-f]+$"), HEX).when(run.rlike("^[0-9A-F]+$"), HEX.upper())
             .when(run.rlike("^[A-Z2-7]+=*$"), BASE32).when(run.rlike("^[0-9A-Za-z]+$"), ALPHANUMERIC).otherwise(BASE64))
 
@@ -120,6 +131,24 @@ def randomness(run: Column, alphabet: Column) -> Column:
     return _let(F.transform(symbols, lambda c: F.instr(alphabet, c)), lambda rank: tests(rank, F.length(alphabet).cast("double")))
 
 
+def wordlessness(run: Column) -> Column:
+    """P-value for the letters of ``run`` having no more of ``PAIRS`` than by chance."""
+    share = len(PAIRS) / 26 ** 2
+
+    def test(letters: Column) -> Column:
+        n = F.greatest(F.length(letters) - 1, F.lit(1))
+        common = F.size(F.filter(F.sequence(F.lit(1), n), lambda i: F.substring(letters, i, 2).isin(*PAIRS)))
+        return _tail(F.greatest((common - n * share) / F.sqrt(n * share * (1 - share)), F.lit(0.0)))
+
+    return _let(F.lower(F.regexp_replace(run, "[^A-Za-z]+", "")), test)
+
+
+def _p_value(run: Column, alphabet: Column) -> Column:
+    """Smallest p-value for ``run`` being random, times the number of tests."""
+    p = randomness(run, alphabet)
+    return F.when(run.rlike("[0-9]"), p).otherwise(F.least(F.lit(1.0), p * 4 / 3, 4 * wordlessness(run)))
+
+
 def _family(run: Column, alphabet: Column) -> Column:
     """Alphabet size and length class."""
     upper = F.lit("longer")
@@ -133,7 +162,7 @@ def _tested(text: Column) -> Column:
     coded = F.transform(found(text, RANDOM, len(KINDS)), lambda r: r.withField("alphabet", encoding(r["value"])))
     return F.transform(F.filter(coded, lambda r: r["alphabet"].isNotNull()), lambda r: F.struct(
         *[r[f].alias(f) for f in ("start", "rank", "end", "kind")],
-        _family(r["value"], r["alphabet"]).alias("family"), randomness(r["value"], r["alphabet"]).alias("p")))
+        _family(r["value"], r["alphabet"]).alias("family"), _p_value(r["value"], r["alphabet"]).alias("p")))
 
 
 def limits(docs: DataFrame, text: str = "text") -> dict[str, float]:
@@ -141,7 +170,7 @@ def limits(docs: DataFrame, text: str = "text") -> dict[str, float]:
     called not random (Benjamini and Hochberg's rule over all runs of ``docs``).
 
     The p-values are counted in bins, so what reaches the driver is one number
-    for each of at most 16 classes, whatever the size of the corpus.
+    for each of at most 28 classes, whatever the size of the corpus.
     """
     level = F.ceil(F.log10(F.greatest(F.col("run.p"), F.lit(SMALLEST_P))) * BINS_PER_DECADE)
     bins = (docs.select(F.explode(_tested(text_or_empty(text))).alias("run"))
