@@ -11,17 +11,22 @@ from framelearn.llm import (
     packing,
     page_text,
     quality_rules,
+    repeated_passages,
     secrets,
     sharding,
+    token_alignment,
     token_counts,
     url_filter,
     vector_search,
+    whitening,
 )
 from framelearn.sources.tables import read_table
 
 SHARDS = 16
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+PASSAGE_WORDS = 13
 
 URL_RULES = (
     url_filter.Rule("allow", "com", "/"),
@@ -100,3 +105,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    first, second = ALIGNED_TOKENIZERS
+    return token_alignment.align(read_table(spark, folder, "documents"), encoding.read_tokenizer(first), token_alignment.read_model(second))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and digest of every document without the passages of 13 words that an
+    earlier document holds."""
+    return repeated_passages.remove(read_table(spark, folder, "documents"), PASSAGE_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four widest whitened components of every vector. ``deviation`` is null
+    where it exceeds 64 bits."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
