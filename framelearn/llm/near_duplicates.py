@@ -76,12 +76,13 @@ def _unpack(data: bytes) -> np.ndarray:
 def token_levels(sets: DataFrame) -> np.ndarray:
     """For each cell, the logarithm of how many sets hold a token of that cell."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, dtype=np.int64)
+        cells = np.zeros((CELLS // CHUNK, CHUNK), dtype=np.uint32)
         for batch in batches:
             for tokens in batch.column(0):
-                np.add.at(cells, _unpack(tokens.as_py()) % np.uint64(CELLS), 1)
-        cells = cells.clip(max=65535).astype("<u2")  # a rough count is enough up there
-        yield pa.RecordBatch.from_pydict({"chunk": list(range(CELLS // CHUNK)), "counts": [c.tobytes() for c in cells.reshape(-1, CHUNK)]})
+                np.add.at(cells.reshape(-1), _unpack(tokens.as_py()) % np.uint64(CELLS), 1)
+        for chunk, counts in enumerate(cells):
+            rough = counts.clip(max=65535).astype("<u2")  # a rough count is enough up there
+            yield pa.RecordBatch.from_pydict({"chunk": [chunk], "counts": [rough.tobytes()]})
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(CHUNK, dtype=np.int64)
