@@ -25,7 +25,7 @@ from framelearn.sources.tables import read_table
 SHARDS = 16
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
-ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 PASSAGE_WORDS = 13
 
 URL_RULES = (

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from framelearn.llm import encoding, token_alignment
 
 @pytest.fixture(scope="module")
 def files():
-    return encoding.read_tokenizer("byte_bpe_50k.json"), token_alignment.read_model("piece_bpe_32k.model")
+    return encoding.read_tokenizer("byte_bpe_50k.tiktoken"), token_alignment.read_model("piece_bpe_32k.model")
 
 
 @pytest.fixture
@@ -33,11 +34,12 @@ def _plain(texts, aligner):
     first = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     first.encode_special_tokens = True
     second = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    first_bytes, second_bytes = aligner.first_bytes.to_pylist(), aligner.second_bytes.to_pylist()
     rows, documents = [], Counter()
     for text in texts:
         a = first.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = second.encode(text) if text else []
-        spelled = [b"".join(known[i] for i in ids) for ids, known in ((a, aligner.first_bytes), (b, aligner.second_bytes))]
+        spelled = [b"".join(known[i] for i in ids) for ids, known in ((a, first_bytes), (b, second_bytes))]
         if not text or spelled != [f" {text}".encode()] * 2:
             rows.append(((0, 0, 0), "", Counter()))
             continue
@@ -46,10 +48,10 @@ def _plain(texts, aligner):
         while a_left or b_left:
             if b_left and (ends[0] > ends[1] or not a_left):
                 y.append(b_left.pop(0))
-                ends[1] += len(aligner.second_bytes[y[-1]])
+                ends[1] += len(second_bytes[y[-1]])
             else:
                 x.append(a_left.pop(0))
-                ends[0] += len(aligner.first_bytes[x[-1]])
+                ends[0] += len(first_bytes[x[-1]])
             if ends[0] == ends[1]:
                 groups.append((x, y))
                 x, y = [], []
@@ -72,7 +74,8 @@ def test_equals_the_plain_version(spark, texts, files, slice_pairs):
 
 
 def test_texts_are_cut_at_words(files):
-    assert token_alignment.Aligner(*files).split(" one  two\n three") == [" one", "  two\n three"]
+    words, first = token_alignment.Aligner(*files).split(pa.array(["one  two\n three", None]))
+    assert words.to_pylist() == [" one", "  two\n three", " "] and first.tolist() == [0, 2, 3]
 
 
 def test_empty_table(spark, files):
