@@ -82,6 +82,21 @@ def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (((hashes ^ np.uint64(row)) * STEP) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
+def _as_gaps(cells: np.ndarray) -> bytes:
+    """Ascending ``cells`` as the steps between them, one byte each; 255 leads on
+    to the next byte."""
+    gaps = np.diff(cells, prepend=0)
+    lead = gaps // 255
+    steps = np.full(len(cells) + lead.sum(), 255, np.uint8)
+    steps[np.cumsum(lead + 1) - 1] = gaps % 255
+    return steps.tobytes()
+
+
+def _from_gaps(data: memoryview) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
 def repeated_cells(chunks: DataFrame, length: int, bits: int) -> list[np.ndarray]:
     """For each row of the sketch, one bit per cell: set where all tasks together
     have counted two windows or more."""
@@ -91,9 +106,9 @@ def repeated_cells(chunks: DataFrame, length: int, bits: int) -> list[np.ndarray
             cells, counts = np.unique(_cells(hashes, row, bits), return_counts=True)
             cells = np.repeat(cells, counts.clip(max=2))  # more than two makes no difference
             segments, begins = np.unique(cells >> SEGMENT_BITS, return_index=True)
-            parts = np.split((cells % (1 << SEGMENT_BITS)).astype("<u2"), begins[1:]) if len(segments) else []
+            parts = np.split((cells % (1 << SEGMENT_BITS)).astype(np.int64), begins[1:]) if len(segments) else []
             yield pa.RecordBatch.from_pydict({"row": pa.array([row] * len(segments), pa.int32()), "segment": pa.array(segments, pa.int32()),
-                                              "cells": pa.array([p.tobytes() for p in parts], pa.binary())})
+                                              "cells": pa.array(map(_as_gaps, parts), pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -109,7 +124,7 @@ def repeated_cells(chunks: DataFrame, length: int, bits: int) -> list[np.ndarray
     def merge(table: pa.Table) -> pa.Table:
         total = np.zeros(1 << SEGMENT_BITS, np.int64)
         for cells in table.column("cells"):
-            total += np.bincount(np.frombuffer(cells.as_buffer(), "<u2"), minlength=len(total))
+            total += np.bincount(_from_gaps(cells.as_buffer()), minlength=len(total))
         return table.select(["row", "segment"]).slice(0, 1).append_column("bits", pa.array([np.packbits(total > 1).tobytes()], pa.binary()))
 
     merged = (chunks.select("_text").mapInArrow(count, "row int, segment int, cells binary")
@@ -143,8 +158,14 @@ def _least(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hashes[begins], np.minimum.reduceat(keys, begins) if len(begins) else keys
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit ``numbers``, first the lowest byte of each and so on, which
+    compresses well where the high bytes hardly differ."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def _numbers(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
-    return [np.frombuffer(data.as_buffer(), kind) for data in column]
+    return [np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for data in column]
 
 
 def earlier_windows(chunks: DataFrame, length: int, bits: int, parts: int) -> DataFrame:
@@ -175,8 +196,8 @@ def earlier_windows(chunks: DataFrame, length: int, bits: int, parts: int) -> Da
                     shares, begins = np.unique(dealt[order], return_index=True)
                     yield pa.RecordBatch.from_pydict({
                         "part": shares, "_chunk": pa.array([one] * len(shares), pa.int64()),
-                        "hashes": pa.array([a.tobytes() for a in np.split(found[order], begins[1:])], pa.binary()),
-                        "keys": pa.array([a.tobytes() for a in np.split(least[order], begins[1:])], pa.binary())})
+                        "hashes": pa.array([_packed(a) for a in np.split(found[order], begins[1:])], pa.binary()),
+                        "keys": pa.array([_packed(a) for a in np.split(least[order], begins[1:])], pa.binary())})
 
     def settle(table: pa.Table) -> pa.Table:
         hashes, keys = _numbers(table.column("hashes"), "<u8"), _numbers(table.column("keys"), "<i8")
@@ -187,7 +208,7 @@ def earlier_windows(chunks: DataFrame, length: int, bits: int, parts: int) -> Da
             late = global_least < key
             if late.any():
                 chunk.append(one)
-                lists.append((own[late].tobytes(), global_least[late].tobytes()))
+                lists.append((_packed(own[late]), _packed(global_least[late])))
         return pa.table({"_chunk": pa.array(chunk, pa.int64()), "hashes": pa.array([a for a, _ in lists], pa.binary()),
                          "keys": pa.array([b for _, b in lists], pa.binary())})
 
@@ -209,7 +230,7 @@ def remove(docs: DataFrame, length: int = 13, key: str = "doc_id", text: str = "
     leave each other alone. Null texts have no words, and texts shorter than a
     window keep theirs.
     """
-    chunks = stored(_chunked(docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))), "passages")
+    chunks = stored(_chunked(docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))), "passages", compression="zstd")
     size = chunks.agg(F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()[0]
     # About one cell per byte, some seven per window, up to the fixed size.
     bits = min(CELL_BITS, max(SEGMENT_BITS, int(size).bit_length()))

@@ -15,14 +15,15 @@ SPACE = r"[ \x09-\x0D]+"
 BROADCAST_ROWS = 500_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written once to the shared folder, with the writer's ``options``, and
+    read back.
 
     Later steps then start from files that outlive any executor instead of
     computing ``df`` again.
     """
     path = job_dir(df.sparkSession, "corpus", name, fresh=True)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
