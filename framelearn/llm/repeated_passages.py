@@ -113,8 +113,8 @@ def repeated_cells(chunks: DataFrame, length: int, bits: int) -> list[np.ndarray
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for part in slices(batch):
-                held.append(windows(*split_words(part.column("_text")), length)[0])
+            for lot in batch.column("rows"):
+                held.append(windows(*split_words(_unpacked(lot).column("_text")), length)[0])
                 size += len(held[-1])
                 if size >= FLUSH_WINDOWS:
                     yield from sketch(held)
@@ -127,7 +127,7 @@ def repeated_cells(chunks: DataFrame, length: int, bits: int) -> list[np.ndarray
             total += np.bincount(_from_gaps(cells.as_buffer()), minlength=len(total))
         return table.select(["row", "segment"]).slice(0, 1).append_column("bits", pa.array([np.packbits(total > 1).tobytes()], pa.binary()))
 
-    merged = (chunks.select("_text").mapInArrow(count, "row int, segment int, cells binary")
+    merged = (chunks.select("rows").mapInArrow(count, "row int, segment int, cells binary")
               .groupBy("row", "segment").applyInArrow(merge, "row int, segment int, bits binary"))
     repeated = [np.zeros(1 << (bits - 3), np.uint8) for _ in range(ROWS_OF_CELLS)]
     size = 1 << (SEGMENT_BITS - 3)
@@ -137,17 +137,25 @@ def repeated_cells(chunks: DataFrame, length: int, bits: int) -> list[np.ndarray
 
 
 def _chunked(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_chunk``, which numbers parts of about ``CHUNK_BYTES`` bytes."""
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = TaskContext.get().partitionId() << 32, 0
+    """Rows of ``docs`` packed together as ``_chunk, size, rows``: a chunk has about
+    ``CHUNK_BYTES`` bytes of text, in several compressed lots."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for part in slices(batch):
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([chunk] * part.num_rows, pa.int64())], [*part.schema.names, "_chunk"])
-                size += part.column("_text").nbytes
-                if size >= CHUNK_BYTES:
-                    chunk, size = chunk + 1, 0
+                sink, size = pa.BufferOutputStream(), part.column("_text").nbytes
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as lot:
+                    lot.write_batch(part)
+                yield pa.RecordBatch.from_pydict({"_chunk": [chunk], "size": [size], "rows": [sink.getvalue().to_pybytes()]})
+                held += size
+                if held >= CHUNK_BYTES:
+                    chunk, held = chunk + 1, 0
+
+    return docs.mapInArrow(pack, "_chunk bigint, size bigint, rows binary")
 
-    return docs.mapInArrow(number, "_key bigint, _text string, _chunk bigint")
+
+def _unpacked(lot: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(lot.as_buffer()).read_next_batch()
 
 
 def _least(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,32 +180,32 @@ def earlier_windows(chunks: DataFrame, length: int, bits: int, parts: int) -> Da
     """``_chunk, hashes, keys``: windows of a chunk that begin in a document with a
     smaller key elsewhere, with the smallest such key.
 
-    A chunk first settles each of its windows, so that a window in very many
-    documents comes once per chunk.
+    Each lot of a chunk first settles its own windows, so that a window in very
+    many documents comes once per lot.
     """
     repeated = chunks.sparkSession.sparkContext.broadcast(repeated_cells(chunks, length, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for one, lot in zip(batch.column("_chunk").to_pylist(), batch.column("rows")):
+                part = _unpacked(lot)
                 words, first = split_words(part.column("_text"))
                 hashes, starts = windows(words, first, length)
                 keys = np.repeat(_keys(part.column("_key")), np.diff(first))[starts]
-                chunk = np.repeat(part.column("_chunk").to_numpy(), np.diff(first))[starts]
                 maybe = np.ones(len(hashes), bool)
                 for row, known in enumerate(repeated.value):
                     cells = _cells(hashes, row, bits)
                     maybe &= (known[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
-                for one in np.unique(chunk[maybe]):
-                    own = maybe & (chunk == one)
-                    found, least = _least(hashes[own], keys[own])
-                    dealt = (found % np.uint64(parts)).astype(np.int64)
-                    order = np.argsort(dealt, kind="stable")
-                    shares, begins = np.unique(dealt[order], return_index=True)
-                    yield pa.RecordBatch.from_pydict({
-                        "part": shares, "_chunk": pa.array([one] * len(shares), pa.int64()),
-                        "hashes": pa.array([_packed(a) for a in np.split(found[order], begins[1:])], pa.binary()),
-                        "keys": pa.array([_packed(a) for a in np.split(least[order], begins[1:])], pa.binary())})
+                if not maybe.any():
+                    continue
+                found, least = _least(hashes[maybe], keys[maybe])
+                dealt = (found % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(dealt, kind="stable")
+                shares, begins = np.unique(dealt[order], return_index=True)
+                yield pa.RecordBatch.from_pydict({
+                    "part": shares, "_chunk": pa.array([one] * len(shares), pa.int64()),
+                    "hashes": pa.array([_packed(a) for a in np.split(found[order], begins[1:])], pa.binary()),
+                    "keys": pa.array([_packed(a) for a in np.split(least[order], begins[1:])], pa.binary())})
 
     def settle(table: pa.Table) -> pa.Table:
         hashes, keys = _numbers(table.column("hashes"), "<u8"), _numbers(table.column("keys"), "<i8")
@@ -230,17 +238,18 @@ def remove(docs: DataFrame, length: int = 13, key: str = "doc_id", text: str = "
     leave each other alone. Null texts have no words, and texts shorter than a
     window keep theirs.
     """
-    chunks = stored(_chunked(docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))), "passages", compression="zstd")
-    size = chunks.agg(F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()[0]
+    chunks = stored(_chunked(docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))), "passages")
+    size = chunks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     # About one cell per byte, some seven per window, up to the fixed size.
     bits = min(CELL_BITS, max(SEGMENT_BITS, int(size).bit_length()))
     earlier = earlier_windows(chunks, length, bits, max(1, size // PART_BYTES))
 
     def take_out(_, left: pa.Table, right: pa.Table) -> pa.Table:
         hashes, keys = (np.concatenate([np.zeros(0, kind), *_numbers(right.column(c), kind)]) for c, kind in (("hashes", "<u8"), ("keys", "<i8")))
-        words, first = split_words(left.column("_text").combine_chunks())
+        docs = pa.Table.from_batches(map(_unpacked, left.column("rows"))).combine_chunks().to_batches()[0]
+        words, first = split_words(docs.column("_text"))
         found, starts = windows(words, first, length)
-        own = np.repeat(_keys(left.column("_key").combine_chunks()), np.diff(first))[starts]
+        own = np.repeat(_keys(docs.column("_key")), np.diff(first))[starts]
         known, least = _least(np.concatenate([hashes, found]), np.concatenate([keys, own]))
         late = starts[least[np.searchsorted(known, found)] < own]
         edges = np.bincount(late, minlength=len(words) + length) - np.bincount(late + length, minlength=len(words) + length)
@@ -248,7 +257,7 @@ def remove(docs: DataFrame, length: int = 13, key: str = "doc_id", text: str = "
         ends = np.append(0, np.cumsum(stays))[first]
         kept = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.filter(pa.array(stays)))
         n_words = np.diff(first)
-        return pa.table({"_key": left.column("_key"), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_words - np.diff(ends), pa.int64()),
+        return pa.table({"_key": docs.column("_key"), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_words - np.diff(ends), pa.int64()),
                          "kept": pc.binary_join(kept, pa.scalar(" ", pa.large_string())).cast(pa.string())})
 
     return (chunks.groupBy("_chunk").cogroup(earlier.groupBy("_chunk"))
