@@ -8,6 +8,14 @@ is written to ``OUT_DIR/<job>/table`` (Parquet); each side report goes to
 ``OUT_DIR/<job>/<report>`` (Parquet for tables, JSON for values). Saved
 models and checkpoints go below ``spark.checkpoint.dir`` when the cluster
 names one, else below ``OUT_DIR/_work``.
+
+    python -m framelearn import --input RAW_DIR --output OUT_DIR
+    python -m framelearn ingest-ratings --input LANDING_DIR --output OUT_DIR
+    python -m framelearn score-tumours --input LANDING_DIR --output OUT_DIR --model-dir DIR
+
+These start from raw files: a folder per source is imported into typed tables,
+and files that have landed since the last call are added to the tables of ratings
+or scores in ``OUT_DIR``.
 """
 
 from __future__ import annotations
@@ -21,6 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelearn.plans import cards, catalog, digits, incidents, libsvm, ratings, rentals, tumour
 from framelearn.plans.common import JobResult
+from framelearn.sources.raw_folder import import_folder
+from framelearn.streaming.rating_ingest import ingest_folder
+from framelearn.streaming.tumour_scoring import score_folder
 
 
 def _plain(fn: Callable[[SparkSession, str], DataFrame]):
@@ -35,6 +46,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "tumour_class_balance": _plain(tumour.tumour_class_balance),
     "tumour_feature_histogram": _plain(tumour.tumour_feature_histogram),
     "tumour_stratified_split": _plain(tumour.tumour_stratified_split),
+    "tumour_stratified_split_nway": _plain(tumour.tumour_stratified_split_nway),
     "tumour_formula_features": _plain(tumour.tumour_formula_features),
     "tumour_logistic_classification": lambda s, i, model_dir=None: tumour.run_logistic_classification(s, i),
     "tumour_model_train_save": lambda s, i, model_dir=None: tumour.run_model_train_save(
@@ -59,6 +71,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "rental_polynomial_features": _plain(rentals.rental_polynomial_features),
     "rental_gap_impute": _plain(rentals.rental_gap_impute),
     "rental_demand_regression": lambda s, i, model_dir=None: rentals.run_demand_regression(s, i),
+    "rental_monthly_backtest": lambda s, i, model_dir=None: rentals.run_monthly_backtest(s, i),
     "card_mean_impute": _plain(cards.card_mean_impute),
     "card_row_normalize": _plain(cards.card_row_normalize),
     "card_standard_scale": _plain(cards.card_standard_scale),
@@ -75,6 +88,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "incident_whitespace_tokens": _plain(incidents.incident_whitespace_tokens),
     "incident_regex_tokens": _plain(incidents.incident_regex_tokens),
     "incident_stopword_filter": _plain(incidents.incident_stopword_filter),
+    "incident_unicode_tokens": _plain(incidents.incident_unicode_tokens),
+    "incident_category_keywords": _plain(incidents.incident_category_keywords),
     "incident_trigrams": _plain(incidents.incident_trigrams),
     "incident_hashed_tf": _plain(incidents.incident_hashed_tf),
     "incident_tf_idf": _plain(incidents.incident_tf_idf),
@@ -104,6 +119,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
         ratings.rating_recommend_user_subset(s, i, model_dir and f"{model_dir}/als")),
     "rating_recommend_movie_subset": lambda s, i, model_dir=None: JobResult(
         ratings.rating_recommend_movie_subset(s, i, model_dir and f"{model_dir}/als")),
+    "rating_recommend_unseen": lambda s, i, model_dir=None: JobResult(
+        ratings.rating_recommend_unseen(s, i, model_dir and f"{model_dir}/als")),
     "rating_recommendation_quality": _plain(ratings.rating_recommendation_quality),
     "idx_file_audit": _plain(digits.idx_file_audit),
     "idx_image_load": lambda s, i, model_dir=None: digits.run_image_load(s, i),
@@ -115,6 +132,17 @@ JOBS: dict[str, Callable[..., JobResult]] = {
 }
 
 
+def _import(spark: SparkSession, raw_dir: str, output_dir: str, model_dir: str | None) -> None:
+    import_folder(spark, raw_dir, output_dir).write.parquet(f"{output_dir}/import_report")
+
+
+FOLDER_JOBS: dict[str, Callable[[SparkSession, str, str, str | None], None]] = {
+    "import": _import,
+    "ingest-ratings": lambda s, i, o, model_dir: ingest_folder(s, i, o),
+    "score-tumours": score_folder,
+}
+
+
 def write_result(result: JobResult, out: str) -> None:
     result.table.write.parquet(f"{out}/table")
     values = {}
@@ -141,11 +169,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
     run.add_argument("--output", required=True, help="folder for the job's outputs")
     run.add_argument("--model-dir", default=None, help="folder for saved models")
+    for name in FOLDER_JOBS:
+        job = sub.add_parser(name)
+        job.add_argument("--input", required=True, help="folder of raw files")
+        job.add_argument("--output", required=True, help="folder of the tables")
+        job.add_argument("--model-dir", required=name == "score-tumours", default=None, help="folder of saved models")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    spark = SparkSession.builder.appName(f"framelearn-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"framelearn-{getattr(args, 'job', args.command)}").getOrCreate()
+    if args.command in FOLDER_JOBS:
+        FOLDER_JOBS[args.command](spark, args.input.rstrip("/"), args.output.rstrip("/"), args.model_dir)
+        return 0
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(f"{args.output.rstrip('/')}/_work")
     result = JOBS[args.job](spark, args.input, model_dir=args.model_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framelearn.operators import models, profile, sampling
@@ -119,6 +119,36 @@ def incident_tf_idf(spark: SparkSession, input_dir: str) -> DataFrame:
     return out.select("incident_id", "descript", tx.as_array("tfidf").alias("tfidf"))
 
 
+def group_keywords(tokens: DataFrame, group: str, term: str, n: int) -> DataFrame:
+    """The ``n`` terms that set each value of ``group`` apart, from one row per
+    token: ``group, rank, term, n_occurrences, n_categories, score``.
+
+    All tokens of a group count as one document, and terms are weighted as in
+    TF-IDF. Terms that every group has score 0 and are left out. Terms are counted
+    before they are ranked, and tasks pass on only their ``n`` best of a group.
+    """
+    counts = tokens.groupBy(group, term).agg(F.count(F.lit(1)).alias("n_occurrences"))
+    spread = counts.groupBy(term).agg(F.count(F.lit(1)).alias("n_categories"))
+    n_groups = tokens.agg(F.count_distinct(F.col(group))).first()[0]
+    score = F.round(F.col("n_occurrences") * F.log((F.lit(n_groups) + 1.0) / (F.col("n_categories") + 1)), 6)
+    best = Window.partitionBy(group).orderBy(F.desc("score"), term)
+    return (counts.join(spread, term).withColumn("score", score).where("score > 0")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select(group, "rank", term, "n_occurrences", "n_categories", "score"))
+
+
+def incident_category_keywords(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
+    """The ten words that best set each category apart."""
+    tokens = filtered_tokens(described(spark, input_dir)).select("category", F.explode("filtered").alias("term"))
+    return group_keywords(tokens, "category", "term", n)
+
+
+def incident_unicode_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lower-cased words of letters and marks of any script, digits and underscores."""
+    pieces = F.split(F.lower("descript"), r"[^\p{L}\p{M}\p{Nd}_]+")
+    return described(spark, input_dir).select("incident_id", "descript", F.array_remove(pieces, "").alias("tokens"))
+
+
 def vocabulary(filtered: DataFrame) -> DataFrame:
     return tx.build_vocabulary(filtered, "filtered", VOCAB_SIZE, MIN_DF)
 
@@ -283,6 +313,17 @@ FROM ({_WORD_TOKENS})
 
 INCIDENT_STOPWORD_FILTER = _FILTERED
 
+INCIDENT_CATEGORY_KEYWORDS = f"""
+WITH t AS (SELECT r.category, unnest(f.filtered) AS term
+           FROM incident_reports r JOIN (SELECT DISTINCT descript, filtered FROM ({_FILTERED})) f ON r.descript = f.descript),
+c AS (SELECT category, term, count(*) AS n_occurrences FROM t GROUP BY ALL),
+d AS (SELECT *, count(*) OVER (PARTITION BY term) AS n_categories, (SELECT count(DISTINCT category) FROM t) AS n FROM c),
+s AS (SELECT *, round(n_occurrences * ln((n + 1) / (n_categories + 1)), 6) AS score FROM d)
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY score DESC, term) AS INTEGER) AS rank,
+       term, n_occurrences, n_categories, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""
+
 INCIDENT_TRIGRAMS = f"""
 SELECT incident_id, descript,
        list_transform(range(1, len(tokens) - 1),

@@ -136,6 +136,12 @@ def tumour_stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:
     return split_parts(load_complete(spark, input_dir))
 
 
+def tumour_stratified_split_nway(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Train, validation and test parts of 60, 20 and 20% within each class."""
+    return sampling.assign_stratified_part(load_complete(spark, input_dir), [0.6, 0.2, 0.2], "class", SEED,
+                                           names=["train", "validation", "test"])
+
+
 def tumour_formula_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label and features by the formula ``class ~ . - scn``."""
     complete = load_complete(spark, input_dir)

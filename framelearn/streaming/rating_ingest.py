@@ -69,6 +69,13 @@ def start_ingest(spark: SparkSession, landing_dir: str, output_dir: str, quarant
     return queries
 
 
+def ingest_folder(spark: SparkSession, landing_dir: str, output_dir: str) -> None:
+    """Add every new file below ``landing_dir`` to the tables ``ratings`` and
+    ``rejected`` in ``output_dir``, which also keeps the progress."""
+    for query in start_ingest(spark, landing_dir, f"{output_dir}/ratings", f"{output_dir}/rejected", f"{output_dir}/progress"):
+        query.awaitTermination()
+
+
 def _outputs(spark, landing_dir, output_dir, quarantine_dir, max_files_per_trigger):
     ratings, rejected = split_verdicts(
         classify_file_texts(landed_files(spark, landing_dir, max_files_per_trigger)))
