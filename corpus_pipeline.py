@@ -14,20 +14,29 @@ from framelearn.llm.tables import lookup, stored
 from framelearn.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``ids``."""
-    return docs.join(lookup(stored(ids.distinct(), "kept")), "doc_id", "left_semi").select(docs.columns)
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet files, with each row's own place: ids may be
+    missing or repeat, places don't."""
+    return docs.withColumn(ROW, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` at the places ``rows``."""
+    return _numbered(docs).join(lookup(stored(rows, "kept")), ROW, "left_semi").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return _only(docs, quality_rules.judge(docs).where("kept").select("doc_id"))
+    return _only(docs, quality_rules.judge(_numbered(docs), key=ROW).where("kept").select(ROW))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies:
-    those that share four fifths of their 5-word shingles."""
-    return _only(docs, near_duplicates.group(docs).where("doc_id = component_id").select("doc_id"))
+    """One document, the first in the files, of each group of near copies: those
+    that share four fifths of their 5-word shingles."""
+    return _only(docs, near_duplicates.group(_numbered(docs), key=ROW).where(f"{ROW} = component_id").select(ROW))
 
 
 def safe_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
