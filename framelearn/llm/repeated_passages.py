@@ -27,9 +27,9 @@ from framelearn.llm.tables import stored
 ROWS_OF_CELLS = 2  # of the sketch; a window counts as often as the lower of its two cells
 CELL_BITS = 28  # of a row's length, at most
 SEGMENT_BITS = 16  # of the part of a row that is merged together
-CHUNK_BYTES = 1 << 23  # of text whose windows are looked up together
+CHUNK_BYTES = 1 << 22  # of text whose windows are looked up together
 PART_BYTES = 1 << 25  # of text whose repeated windows are grouped by one task
-FLUSH_WINDOWS = 1 << 22  # windows that a task sketches before it hands them on
+FLUSH_WINDOWS = 1 << 21  # windows that a task sketches before it hands them on
 NO_KEY = np.iinfo(np.int64).max  # rows without a key come last
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
