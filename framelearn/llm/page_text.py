@@ -34,9 +34,14 @@ APART = frozenset("head nav header footer aside form menu dialog button select f
 APART_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|newsletter"
                          r"|notices?|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
 MAIN = frozenset(("article", "main"))
+DEPTH = 200  # elements that tell a slot; of deeper ones, those in the middle don't count
 MERGED = 256  # partial wrappers of a host merged at once
 
 
+def _slot(path: list[str]) -> tuple[str, ...]:
+    return tuple(path) if len(path) <= DEPTH else (*path[:DEPTH // 2], *path[-DEPTH // 2:])
+
+
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """Each block of text with its slot (the open elements around it) and the
     number of its characters inside links."""
@@ -57,7 +62,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             text.append(" ")
             continue
         if body := " ".join(unescape("".join(text)).split()):
-            yield tuple(path), body, linked
+            yield _slot(path), body, linked
         text, linked = [], 0
         if closing:
             places = [i for i, name in enumerate(path) if name.split(" ")[0] == tag]
@@ -67,7 +72,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 path.pop()
             path.append(" ".join([tag, *re.sub(r"\d+", "0", " ".join(NAMES.findall(attributes))).split()]))
     if body := " ".join(unescape("".join(text)).split()):
-        yield tuple(path), body, linked
+        yield _slot(path), body, linked
 
 
 def form(page: list[tuple[tuple[str, ...], str, int]]) -> list:
