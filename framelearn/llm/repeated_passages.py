@@ -120,6 +120,7 @@ def repeated_cells(chunks: DataFrame, length: int, bits: int) -> list[np.ndarray
                     yield from sketch(held)
                     held, size = [], 0
         yield from sketch(held)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     def merge(table: pa.Table) -> pa.Table:
         total = np.zeros(1 << SEGMENT_BITS, np.int64)
@@ -257,6 +258,7 @@ def remove(docs: DataFrame, length: int = 13, key: str = "doc_id", text: str = "
         ends = np.append(0, np.cumsum(stays))[first]
         kept = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.filter(pa.array(stays)))
         n_words = np.diff(first)
+        pa.default_memory_pool().release_unused()  # the worker lives on
         return pa.table({"_key": docs.column("_key"), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_words - np.diff(ends), pa.int64()),
                          "kept": pc.binary_join(kept, pa.scalar(" ", pa.large_string())).cast(pa.string())})
 
