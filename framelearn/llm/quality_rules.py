@@ -4,7 +4,9 @@ robust test for documents that are unlike the others of their kind.
 The test fits, per language and source, the centre and covariance of the most
 concentrated part of the statistic vectors (minimum covariance determinant) and
 rejects documents whose Mahalanobis distance from that core is extreme. Junk in
-the data cannot shift the estimates, since they rest on the core alone.
+the data cannot shift the estimates, since they rest on the core alone. The
+fewer documents a source has, the more it is judged like its whole language, and
+a small language like all documents.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ STATISTICS = {"word_length": 0.05, "symbols": 0.038, "duplicate_lines": 0.145, "
 CORE = 0.75  # share of a group's documents that the estimates rest on
 CORE_SCALE = 1.486  # variance of four normal variables over that of their core
 STEPS = 4  # concentration steps; each lowers the determinant
-MIN_GROUP = 100  # smaller groups are judged by the estimates of all documents
+OWN_WEIGHT = 25  # documents in a core whose estimates count as much as those of the wider group
 CUTOFF = 43.07 ** 0.5  # distance beyond which a document is rejected: chi-squared, 4 degrees of freedom, 1 in 10^8
 
 
@@ -106,12 +108,12 @@ def _distance() -> Column:
 def _moments(rows: DataFrame) -> DataFrame:
     pairs = [(a, b) for a, b in combinations_with_replacement(STATISTICS, 2)]
     return rows.groupBy("_group").agg(
-        *[F.avg(a).alias(f"mean_{a}") for a in STATISTICS],
+        F.count("*").alias("n"), *[F.avg(a).alias(f"mean_{a}") for a in STATISTICS],
         *[(CORE_SCALE * F.covar_pop(a, b) + (STATISTICS[a] ** 2 if a == b else 0.0)).alias(f"cov_{a}_{b}") for a, b in pairs])
 
 
 def core_estimates(rows: DataFrame) -> DataFrame:
-    """Centre and covariance of each ``_group``'s core.
+    """Size, centre and covariance of each ``_group``'s core.
 
     The first core is the part nearest to the medians. Each further step takes
     the ``CORE`` share of documents nearest to the last estimates, which never
@@ -119,42 +121,56 @@ def core_estimates(rows: DataFrame) -> DataFrame:
     """
     start = rows.groupBy("_group").agg(
         *[F.percentile_approx(a, 0.5, F.lit(1000)).alias(f"mean_{a}") for a in STATISTICS])
-    estimates = stored(start.select("*", *[F.lit(1.0 if i == j else 0.0).alias(f"l_{i}_{j}")
-                                           for i in range(len(STATISTICS)) for j in range(i + 1)]), "core_estimates")
-    for step in range(STEPS):
-        near = rows.join(lookup(estimates), "_group").select("_group", *STATISTICS, _distance().alias("_distance"))
-        limits = near.groupBy("_group").agg(F.percentile_approx("_distance", CORE, F.lit(1000)).alias("_limit"))
-        estimates = stored(_with_factor(_moments(near.join(limits, "_group").where("_distance <= _limit"))), "core_estimates")
+    nearest = stored(start.select("*", *[F.lit(1.0 if i == j else 0.0).alias(f"l_{i}_{j}")
+                                         for i in range(len(STATISTICS)) for j in range(i + 1)]), "core_estimates")
+    for _ in range(STEPS):
+        near = rows.join(lookup(nearest), "_group").select("_group", *STATISTICS, _distance().alias("_distance"))
+        limits = stored(near.groupBy("_group").agg(F.percentile_approx("_distance", CORE, F.lit(1000)).alias("_limit")), "core_limits")
+        estimates = stored(_moments(near.join(lookup(limits), "_group").where("_distance <= _limit")), "core_estimates")
+        nearest = _with_factor(estimates)
     return estimates
 
 
+def blended(kinds: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``_kind`` with the estimates that its documents are judged by.
+
+    ``kinds`` has ``_groups``: all documents, the language, the source within it.
+    Each narrower group moves the estimates towards its own by a weight that
+    grows steadily with its size, so no verdict turns on a size being reached.
+    """
+    values = [c for c in estimates.columns if c not in ("_group", "n")]
+    for level in range(3):
+        own = estimates.select(F.col("_group").alias("_own"), F.col("n").alias("_n"), *[F.col(c).alias(f"_own_{c}") for c in values])
+        joined = kinds.join(lookup(own), F.get("_groups", F.lit(level)) == F.col("_own"), "left")
+        weight = F.col("_n") / (F.col("_n") + OWN_WEIGHT)
+        kinds = stored(joined.select("_groups", *[
+            (F.coalesce(F.col(c) + weight * (F.col(f"_own_{c}") - F.col(c)), F.col(c)) if level else F.col(f"_own_{c}")).alias(c)
+            for c in values]), "blended_estimates")
+    return _with_factor(kinds.withColumn("_kind", F.get("_groups", F.lit(2))).drop("_groups"))
+
+
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
           source: str = "source") -> DataFrame:
     """One row per document: key, statistics, ``base_failed``, ``distance``, ``kept``.
 
     ``base_failed`` holds for texts under ``MIN_WORDS`` words or mostly made of
-    repeated 3-word windows. Groups under ``MIN_GROUP`` documents, and documents
-    without a language or source, are held against all documents. A null text
-    counts as empty and fails. Repeated rows are judged alike. Documents that
+    repeated 3-word windows. Documents without a language form one of their own, and
+    so do those of a language without a source. A null text counts as empty and
+    fails. Repeated rows are judged alike. Documents that
     fail the fixed rules take no part in the estimates; if none passes, nothing
     is kept.
     """
+    place = [F.col(lang).cast("string"), F.col(source).cast("string")]
+    groups = F.array(F.lit("[]"), *[F.to_json(F.array(*place[:level])) for level in (1, 2)])
     counted = stored(
-        statistics(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"),
-                               F.concat_ws("\n", F.col(lang), F.col(source)).alias("_kind")),
-                   "_text", ("_key", "_kind"))
+        statistics(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), groups.alias("_groups")), "_text", ("_key", "_groups"))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
         .withColumns(_vector()), "statistics")
-    passed = counted.where(~F.col("base_failed"))
-    large = passed.groupBy("_kind").count().where(F.col("count") >= MIN_GROUP).select("_kind", F.col("_kind").alias("_group"))
-    grouped = counted.join(lookup(large), "_kind", "left")
-    estimates = core_estimates(
-        grouped.where(~F.col("base_failed")).select(
-            F.explode(F.array(F.col("_group"), F.lit("all"))).alias("_group"), *STATISTICS)
-        .where(F.col("_group").isNotNull()))
-    return (grouped.withColumn("_group", F.coalesce("_group", F.lit("all")))
-            .join(lookup(estimates), "_group", "left")
+    passed = counted.where(~F.col("base_failed")).select(F.explode("_groups").alias("_group"), *STATISTICS)
+    estimates = blended(counted.select("_groups").distinct(), core_estimates(passed))
+    return (counted.withColumn("_kind", F.get("_groups", F.lit(2)))
+            .join(lookup(estimates), "_kind", "left")
             .select(F.col("_key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", F.sqrt(_distance()).alias("distance"))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(False))))
