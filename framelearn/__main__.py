@@ -11,11 +11,12 @@ names one, else below ``OUT_DIR/_work``.
 
     python -m framelearn import --input RAW_DIR --output OUT_DIR
     python -m framelearn ingest-ratings --input LANDING_DIR --output OUT_DIR
+    python -m framelearn count-incidents --input LANDING_DIR --output OUT_DIR
     python -m framelearn score-tumours --input LANDING_DIR --output OUT_DIR --model-dir DIR
 
 These start from raw files: a folder per source is imported into typed tables,
-and files that have landed since the last call are added to the tables of ratings
-or scores in ``OUT_DIR``.
+and files that have landed since the last call are added to the tables of ratings,
+offences or scores in ``OUT_DIR``. ``count-incidents`` prints the latest daily counts.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framelearn.plans import cards, catalog, digits, incidents, libsvm, ratings, rentals, tumour
+from framelearn.plans import cards, catalog, digits, incidents, libsvm, ratings, rental_monitoring, rentals, tumour
 from framelearn.plans.common import JobResult
 from framelearn.sources.raw_folder import import_folder
+from framelearn.streaming.incident_counts import count_folder
 from framelearn.streaming.rating_ingest import ingest_folder
 from framelearn.streaming.tumour_scoring import score_folder
 
@@ -71,6 +74,9 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "rental_polynomial_features": _plain(rentals.rental_polynomial_features),
     "rental_gap_impute": _plain(rentals.rental_gap_impute),
     "rental_demand_regression": lambda s, i, model_dir=None: rentals.run_demand_regression(s, i),
+    "rental_feature_influence": _plain(rental_monitoring.rental_feature_influence),
+    "rental_feature_drift": _plain(rental_monitoring.rental_feature_drift),
+    "rental_history_features": _plain(rental_monitoring.rental_history_features),
     "rental_monthly_backtest": lambda s, i, model_dir=None: rentals.run_monthly_backtest(s, i),
     "card_mean_impute": _plain(cards.card_mean_impute),
     "card_row_normalize": _plain(cards.card_row_normalize),
@@ -98,6 +104,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "incident_word_vectors": lambda s, i, model_dir=None: incidents.run_word_vectors(s, i),
     "incident_word_synonyms": _plain(incidents.incident_word_synonyms),
     "incident_text_classification": lambda s, i, model_dir=None: incidents.run_text_classification(s, i),
+    "incident_topics": lambda s, i, model_dir=None: incidents.run_topics(s, i),
     "incident_csv_roundtrip": lambda s, i, model_dir=None: incidents.run_csv_roundtrip(
         s, i, folder=model_dir and f"{model_dir}/csv"),
     "libsvm_load": _plain(libsvm.libsvm_load),
@@ -109,6 +116,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "rating_distinct_users": _plain(ratings.rating_distinct_users),
     "rating_latest_upsert": lambda s, i, model_dir=None: ratings.run_latest_upsert(
         s, i, table_dir=model_dir and f"{model_dir}/latest"),
+    "rating_similar_movies": _plain(ratings.rating_similar_movies),
     "rating_als_evaluation": lambda s, i, model_dir=None: ratings.run_als_evaluation(
         s, i, model_dir=model_dir and f"{model_dir}/als"),
     "rating_recommend_all_users": lambda s, i, model_dir=None: JobResult(
@@ -139,6 +147,7 @@ def _import(spark: SparkSession, raw_dir: str, output_dir: str, model_dir: str |
 FOLDER_JOBS: dict[str, Callable[[SparkSession, str, str, str | None], None]] = {
     "import": _import,
     "ingest-ratings": lambda s, i, o, model_dir: ingest_folder(s, i, o),
+    "count-incidents": lambda s, i, o, model_dir: count_folder(s, i, o).orderBy(F.desc("day"), "category").show(50, truncate=False),
     "score-tumours": score_folder,
 }
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -241,6 +242,44 @@ def incident_text_classification(spark: SparkSession, input_dir: str) -> DataFra
     return run_text_classification(spark, input_dir).table
 
 
+# ---------------------------------------------------------------- topics
+
+def run_topics(spark: SparkSession, input_dir: str, topics: int = 10, seed: int = 1234, max_iter: int = 40, sample: float = 0.1) -> JobResult:
+    """Topics of the descriptions by latent Dirichlet allocation.
+
+    Each of ``max_iter`` steps learns from a ``sample`` of the descriptions. The
+    reports hold every term's probability under each topic and the ten most
+    probable terms. Descriptions without a term of the vocabulary have no mix.
+    """
+    filtered = filtered_tokens(described(spark, input_dir))
+    terms = collect_terms(vocabulary(filtered))
+    if not terms:
+        nothing = spark.createDataFrame([], "topic int, term string, probability double")
+        return JobResult(filtered.select("incident_id", "descript", F.lit(None).cast("array<double>").alias("topic_mix")),
+                         {"term_probabilities": nothing, "top_terms": nothing})
+    counted = CountVectorizerModel.from_vocabulary(terms, inputCol="filtered", outputCol="features").transform(filtered)
+    has_terms = F.size(F.unwrap_udt("features")["indices"]) > 0
+    # A small offset makes the first steps count, since there are few of them.
+    lda = LDA(k=topics, seed=seed, maxIter=max_iter, subsamplingRate=sample, learningOffset=10.0, optimizer="online")
+    training = counted.where(has_terms).select("features").persist()
+    model = lda.fit(training)
+    training.unpersist()
+    mixes = model.transform(counted).select(
+        "incident_id", "descript", F.when(has_terms, tx.as_array("topicDistribution")).alias("topic_mix"))
+    names = F.array(*[F.lit(t) for t in terms])
+
+    def described_by(n: int) -> DataFrame:
+        return (model.describeTopics(n).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+                .select("topic", F.get(names, F.col("termIndices")).alias("term"), F.col("termWeights").alias("probability")))
+
+    return JobResult(mixes, {"term_probabilities": described_by(len(terms)), "top_terms": described_by(10)})
+
+
+def incident_topics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each description's share of ten topics."""
+    return run_topics(spark, input_dir).table
+
+
 # ---------------------------------------------------------------- delimited text
 
 def run_csv_roundtrip(spark: SparkSession, input_dir: str, folder: str | None = None,
