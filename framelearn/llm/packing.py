@@ -11,6 +11,8 @@ group with seeds of their own and exchange their best packings between eras.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,7 +25,9 @@ GROUP_PIECES = 4096
 ISLANDS = 2
 ERAS = 2
 POPULATION = 4
-CHILDREN = 8  # per island and era
+CHILDREN = 8  # per island and era, at most one for each sequence that could be saved
+TRADES = 12  # rounds of trading for each child, at most one for each sequence that could be saved
+EMPTIED = 3  # sequences dissolved for a round of trading
 
 Packing = list[list[int]]  # pieces of each sequence
 
@@ -64,6 +68,61 @@ def cross(lengths: list[int], capacity: int, one: Packing, other: Packing, rng:
     return best_fit(lengths, capacity, chosen + kept, [i for i in range(len(lengths)) if i not in placed])
 
 
+@lru_cache(maxsize=256)
+def _pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of every piece and every pair among ``n`` pieces; ``n`` stands for none."""
+    one, two = np.triu_indices(n + 1, 1)
+    return np.append(one, n), np.append(two, n)
+
+
+def _sums(lengths: np.ndarray) -> np.ndarray:
+    """Total lengths of ``_pairs``."""
+    one, two = _pairs(len(lengths))
+    padded = np.append(lengths, 0)
+    return padded[one] + padded[two]
+
+
+def trade(lengths: np.ndarray, capacity: int, packed: Packing, rng: np.random.Generator) -> Packing:
+    """``packed`` after its emptiest sequences and a random one are dissolved. Their
+    pieces are traded, up to two for up to two, wherever that fills a sequence
+    better, and those left over are placed by best fit."""
+    size = lengths.tolist()
+    room = [capacity - sum(size[i] for i in pieces) for pieces in packed]
+    out = {*np.argsort(np.array(room), kind="stable")[-EMPTIED:].tolist(), int(rng.integers(len(packed)))}
+    loose = [i for b in out for i in packed[b]]
+    result = [pieces for b, pieces in enumerate(packed) if b not in out]
+    room = [r for b, r in enumerate(room) if b not in out]
+    offers = None
+    for at in rng.permutation(len(result)).tolist():
+        if not room[at]:
+            continue
+        if offers is None:
+            sums = _sums(lengths[loose])
+            order = np.argsort(sums, kind="stable")
+            offers = sums[order]
+        own = _sums(lengths[result[at]])
+        best = np.searchsorted(offers, own + room[at], side="right") - 1
+        gain = offers[best] - own
+        k = gain.argmax()
+        if gain[k] > 0:
+            given, taken = [{int(side[n]) for side in _pairs(len(pieces))} for pieces, n in ((result[at], k), (loose, order[best[k]]))]
+            result[at], loose = ([p for n, p in enumerate(result[at]) if n not in given] + [p for n, p in enumerate(loose) if n in taken],
+                                 [p for n, p in enumerate(loose) if n not in taken] + [p for n, p in enumerate(result[at]) if n in given])
+            room[at] -= int(gain[k])
+            offers = None
+    return best_fit(size, capacity, result, loose)
+
+
+def settle(lengths: list[int], capacity: int, packed: Packing, rng: np.random.Generator) -> Packing:
+    """``packed`` after rounds of trading: fewer where few sequences can be saved."""
+    sizes, least = np.array(lengths), -(-sum(lengths) // capacity)
+    for _ in range(min(TRADES, len(packed) - least)):
+        if len(packed) <= least:
+            break
+        packed = trade(sizes, capacity, packed, rng)
+    return packed
+
+
 def fitness(lengths: list[int], packed: Packing) -> tuple[int, int]:
     """Few sequences first, then uneven filling, which leaves usable room."""
     return -len(packed), sum(sum(lengths[i] for i in pieces) ** 2 for pieces in packed)
@@ -74,16 +133,16 @@ def evolve(lengths: list[int], capacity: int, guests: list[Packing], seed: int)
     greedy packings, and ends early once no packing could have fewer sequences."""
     rng = np.random.default_rng(seed)
     least = -(-sum(lengths) // capacity)
-    people = guests or [best_fit(lengths, capacity, [], list(range(len(lengths))))]
+    people = guests or [settle(lengths, capacity, best_fit(lengths, capacity, [], list(range(len(lengths)))), rng)]
     while len(people) < POPULATION and len(min(people, key=len)) > least:
         start = best_fit(lengths, capacity, [], rng.permutation(len(lengths))[:len(lengths) // 2].tolist())
         placed = {i for pieces in start for i in pieces}
         people.append(best_fit(lengths, capacity, start, [i for i in range(len(lengths)) if i not in placed]))
-    for _ in range(CHILDREN):
+    for _ in range(min(CHILDREN, len(min(people, key=len)) - least)):
         if len(min(people, key=len)) <= least:
             break
         a, b = rng.choice(len(people), 2, replace=len(people) < 2)
-        people.append(cross(lengths, capacity, people[a], people[b], rng))
+        people.append(settle(lengths, capacity, cross(lengths, capacity, people[a], people[b], rng), rng))
         people = sorted(people, key=lambda p: fitness(lengths, p), reverse=True)[:POPULATION]
     return max(people, key=lambda p: fitness(lengths, p))
 
