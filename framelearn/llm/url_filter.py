@@ -10,6 +10,7 @@ scores are worked out once per distinct character sequence and looked up.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -60,6 +61,16 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Column,
     return pick("name"), pick("verdict")
 
 
+def unruled_part(url: Column, rules: Sequence[Rule]) -> Column:
+    """``url`` without the words that rules name: labels of hosts and folders of
+    paths, wherever they stand. Models of what is left can't repeat the rules."""
+    named = {w for r in rules for w in (*r.host.split("."), *r.path.split("/")) if w}
+    if not named:
+        return url
+    choice = "|".join(re.escape(w) for w in sorted(named))
+    return F.regexp_replace(url, rf"(?i)(?<=[./])(?:{choice})(?=[./?#:]|$)", "")
+
+
 def _sequences(url: Column) -> Column:
     """Every character of ``url`` with the ``ORDER`` characters before it.
     Digits count as one character, since numbers in URLs are mostly ids."""
@@ -96,34 +107,38 @@ def judge(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: st
           spare: float = 0.01) -> DataFrame:
     """One row per page: key, ``host, path, rule, verdict, score``.
 
-    Pages that a rule allows or blocks train the two models. Half of them, by
-    hash, train; the other half sets the limit: it lies below all but the share
-    ``spare`` of accepted URLs. Where all but that share of the rejected ones end
-    lower still, it lies midway, so that URLs unlike both go to the nearer side.
-    Pages without a rule are blocked below the limit. Without accepted or
-    rejected URLs to learn from, all of them are allowed. A null URL or one without ``://`` has an empty host and path, no
-    rule, and is scored like any other text (null as empty, which is allowed).
+    Pages that a rule allows or blocks train the two models, which see URLs without
+    the words that the rules name. Half of the pages, by hash, train; the other half
+    sets the limit: it lies below all but the share ``spare`` of accepted URLs. Where
+    all but that share of the rejected ones end lower still, it lies midway, so that
+    URLs unlike both go to the nearer side. Pages without a rule are blocked below
+    the limit. All of them are allowed without accepted or rejected URLs to learn
+    from, and where most rejected URLs score like accepted ones. A null URL or one without ``://`` has an empty host and path, no rule,
+    and is scored like any other text (null as empty, which is allowed).
     Repeated rows are judged alike.
     """
-    text = F.coalesce(F.col(url), F.lit(""))
+    text = unruled_part(F.coalesce(F.col(url), F.lit("")), rules)
     host, path = host_of(F.col(url)), path_of(F.col(url))
     name, verdict = rule_for(host, path, rules)
     judged = pages.select(F.col(key), host.alias("host"), path.alias("path"), name.alias("rule"),
-                          verdict.alias("_ruled"), text.alias("_text"))
+                          F.coalesce(verdict, F.lit("")).alias("_ruled"), text.alias("_text"))
     known = F.xxhash64("_text") % 2 == 0
-    by_url = (judged.groupBy("_text").agg(F.first("_ruled").alias("_ruled"))
+    by_url = (judged.select("_text", "_ruled").distinct()
               .withColumn("seqs", F.when(F.length("_text") > 0, _sequences(F.col("_text")))))
     scores = stored(character_scores(by_url.select("seqs", F.when(known, F.col("_ruled")).alias("verdict"))),
                     "url_scores")
     scored = stored(by_url.select("_text", "_ruled", F.explode_outer("seqs").alias("seq"))
                     .join(lookup(scores), "seq", "left")
-                    .groupBy("_text").agg(F.first("_ruled").alias("_ruled"), F.avg("score").alias("score")),
+                    .groupBy("_text", "_ruled").agg(F.avg("score").alias("score")),
                     "url_judged")
+
     def quantile(verdict: str, share: float) -> Column:
         return F.percentile_approx(F.when(F.col("_ruled") == verdict, F.col("score")), F.lit(share), F.lit(10_000))
 
-    accepted, rejected = scored.where(~known).agg(quantile("allow", spare), quantile("block", 1 - spare)).first()
-    low = F.lit(False) if accepted is None or rejected is None else F.col("score") < min(accepted, (accepted + rejected) / 2)
-    return (judged.join(scored.select("_text", "score"), "_text", "left")
+    accepted, rejected, typical = scored.where(~known).agg(
+        quantile("allow", spare), quantile("block", 1 - spare), quantile("block", 0.5)).first()
+    told_apart = accepted is not None and typical is not None and typical < accepted
+    low = F.col("score") < min(accepted, (accepted + rejected) / 2) if told_apart else F.lit(False)
+    return (judged.join(scored, ["_text", "_ruled"], "left")
             .select(key, "host", "path", "rule",
-                    F.coalesce("_ruled", F.when(low, "block").otherwise("allow")).alias("verdict"), "score"))
+                    F.coalesce(F.nullif("_ruled", F.lit("")), F.when(low, "block").otherwise("allow")).alias("verdict"), "score"))
