@@ -106,6 +106,27 @@ class Encoder:
             self._words[word] = found
         return found
 
+    def _looked_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Words of each text, where each word's tokens begin, and the tokens as
+        pairs of id and first character in the word."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.values.dictionary_encode()
+        known = self._words
+        # Much faster than to_pylist for many short strings.
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        taken = pa.array([known.get(w) or self._word(w) for w in distinct], pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(taken.buffers()[1], dtype=np.int64, count=len(taken) + 1) // 8
+        data = taken.buffers()[2]
+        pairs = np.frombuffer(data, dtype="<u4", count=2 * ends[-1]).reshape(-1, 2) if data else np.zeros((0, 2), "<u4")
+        return split, ends, pairs
+
+    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The first two of ``tokens``, without the work for the third."""
+        if not self.drops_space:
+            return self.tokens(texts)[:2]
+        split, ends, pairs = self._looked_up(pc.fill_null(texts.cast(pa.large_string()), ""))
+        return ends[split.offsets.to_numpy()], pairs[:, 0]
+
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each text's tokens begin in the other two arrays (with the end
         as a last entry), the ids, and each token's first character."""
@@ -114,14 +135,7 @@ class Encoder:
             found = [self._library(t) for t in texts.to_pylist()]
             pairs = np.array(list(chain.from_iterable(found)), dtype="<u4").reshape(-1, 2)
             return np.cumsum([0, *map(len, found)]), pairs[:, 0], pairs[:, 1]
-        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        coded = split.values.dictionary_encode()
-        known = self._words
-        each = [known.get(w) or self._word(w) for w in coded.dictionary.to_pylist()]
-        taken = pa.array(each, pa.large_binary()).take(coded.indices)
-        ends = np.frombuffer(taken.buffers()[1], dtype=np.int64, count=len(taken) + 1) // 8
-        data = taken.buffers()[2]
-        pairs = np.frombuffer(data, dtype="<u4", count=2 * ends[-1]).reshape(-1, 2) if data else np.zeros((0, 2), "<u4")
+        split, ends, pairs = self._looked_up(texts)
         first = split.offsets.to_numpy()
         lengths = pc.utf8_length(split.values).to_numpy() + 1
         word_start = np.cumsum(lengths) - lengths
@@ -130,7 +144,7 @@ class Encoder:
         return ends[first], pairs[:, 0], pairs[:, 1] + np.repeat(word_start, np.diff(ends))
 
     def ids(self, text: str) -> np.ndarray:
-        return self.tokens(pa.array([text]))[1]
+        return self.token_ids(pa.array([text]))[1]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of arrays of little-endian 32-bit ids, special tokens included."""
@@ -222,8 +236,8 @@ def add_column(df: DataFrame, name: str, kind: str, work) -> DataFrame:
     return df.mapInArrow(apply, T.StructType([*df.schema.fields, T.StructField(name, T._parse_datatype_string(kind))]))
 
 
-def _packed(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Array:
-    ends, ids, _ = found
+def _packed(found: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    ends, ids = found
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(ends) - 1,
         [None, pa.py_buffer((ends.astype(np.int64) * 4).tobytes()), pa.py_buffer(ids.astype("<u4").tobytes())]).cast(pa.binary())
@@ -238,7 +252,7 @@ def encode(docs: DataFrame, config: str, text: str = "text", ids: str = "ids",
     keep their number. Tokenizers that keep white space encode every text whole.
     """
     def whole(df: DataFrame) -> DataFrame:
-        return add_column(df, ids, "binary", lambda b: _packed(encoder(config).tokens(b.column(text))))
+        return add_column(df, ids, "binary", lambda b: _packed(encoder(config).token_ids(b.column(text))))
 
     if not encoder(config).drops_space:
         return whole(docs)
@@ -260,7 +274,7 @@ def encode(docs: DataFrame, config: str, text: str = "text", ids: str = "ids",
     parts = (long.select("_text_key", F.col(text).alias("_text")).dropDuplicates(["_text_key"])
              .mapInArrow(pieces, "_text_key string, _piece bigint, _part string")
              .repartition("_text_key", "_piece"))
-    parts = add_column(parts, "_ids", "binary", lambda b: _packed(encoder(config).tokens(b.column("_part"))))
+    parts = add_column(parts, "_ids", "binary", lambda b: _packed(encoder(config).token_ids(b.column("_part"))))
     by_text = parts.groupBy("_text_key").applyInArrow(joined, f"_text_key string, {ids} binary")
     return whole(docs.where(~is_long)).unionByName(long.join(by_text, "_text_key").drop("_text_key"))
 
