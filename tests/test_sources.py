@@ -7,7 +7,7 @@ import struct
 
 from pyspark.sql import functions as F
 
-from framelearn.sources import idx, libsvm
+from framelearn.sources import idx, libsvm, ratings
 from framelearn.sources.ratings import parse_ratings
 
 
@@ -176,3 +176,15 @@ def test_digit_jobs_on_made_up_files(spark, tmp_path):
     sized = digits.run_image_size_filter(spark, str(tmp_path), size=6)
     assert sized.table.count() == 3 and sized.reports["dropped"].first()[0] == 2
     assert sized.table.schema["pixels"].metadata["size"] == 6
+
+
+def test_rating_fields_are_parsed_once_per_line(spark):
+    """Neither the verdict nor the filter on it works a field out again."""
+    lines = spark.createDataFrame([("a", 1, "7:"), ("a", 2, "1,4,2005-01-16"), ("a", 3, "1,4,2005-02-30")], "file_path string, line_no bigint, line string")
+    files = spark.createDataFrame([("a", "7:\n1,4,2005-01-16\n1,4,2005-02-30\n")], "file_path string, value string")
+    for classified in (ratings.classify_lines(lines), ratings.classify_file_texts(files)):
+        accepted, rejected = ratings.split_verdicts(classified)
+        assert [(r.movie_id, r.user_id, r.line_no) for r in accepted.collect()] == [(7, 1, 2)]
+        assert [r.line_no for r in rejected.collect()] == [3]
+        for table in (accepted, rejected):
+            assert table._jdf.queryExecution().optimizedPlan().toString().count("yyyy-MM-dd") == 1
